@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from danmuflow.session import work_dir
+
 
 def top_n_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], n: int,
                     rank_col: str = "rank") -> DataFrame:
@@ -26,14 +28,17 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
 
     Rows are range-partitioned on the order, numbered inside each range, and
     shifted by the sizes of the ranges before them (a table with one row per
-    range, broadcast). ``order`` must be a total order for the numbers to be
-    deterministic.
+    range, broadcast). Range bounds come from a sample, so the numbered ranges
+    are checkpointed to the shared work folder once and both the sizes and the
+    rows are read from there. ``order`` must be a total order for the numbers
+    to be deterministic.
     """
     spark = df.sparkSession
+    work_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *order).withColumn("_range", F.spark_partition_id())
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order))).checkpoint(eager=True)
     sizes = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range",
