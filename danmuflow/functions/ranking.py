@@ -47,3 +47,29 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     return (local.join(F.broadcast(offsets), "_range")
             .withColumn(name, F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local") - 1 + start_col)
             .drop("_range", "_local", "_before"))
+
+
+def consecutive_ids(df: DataFrame, name: str = "id", start: int = 1,
+                    within: Sequence[Column] | None = None) -> DataFrame:
+    """Gives every row a distinct id from ``start`` to ``start + count - 1``.
+
+    Cheaper than ``global_row_number`` when ids need not follow a global order:
+    the rows are sorted inside their partitions (by ``within``) and checkpointed,
+    which fixes each row's partition and position; ids are then the partition's
+    offset (from a table of one count per partition, broadcast) plus the
+    position. No sample, window or extra shuffle of the rows is needed.
+    """
+    spark = df.sparkSession
+    work_dir(spark)
+    sorted_df = df.sortWithinPartitions(*within) if within else df
+    fixed = sorted_df.checkpoint(eager=True).withColumn("_mono", F.monotonically_increasing_id())
+    fixed = fixed.withColumn("_part", F.shiftright(F.col("_mono"), 33))
+    sizes = fixed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"))
+    local = F.col("_mono") - F.shiftleft(F.col("_part"), 33)
+    return (fixed.join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.lit(start) + F.col("_before") + local)
+            .drop("_mono", "_part", "_before"))

@@ -17,6 +17,7 @@ from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, S
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from danmuflow.functions.partitioning import spread
 from danmuflow.functions.ranking import top_n_per_group
 from danmuflow.operators.features import train_test_split
 
@@ -98,7 +99,7 @@ def score_sentiment(comments: DataFrame, model: PipelineModel, keep: Sequence[st
                     positive_label: str = POSITIVE) -> DataFrame:
     """``(id, *keep, sentiment)`` for comments with at least one code point:
     'positive' when the predicted label is ``positive_label``, else 'negative'."""
-    rows = comments.where(F.length("content") > 0).select("id", *keep, "content")
+    rows = spread(comments.where(F.length("content") > 0).select("id", *keep, "content"))
     scored = predict(model, rows, "content")
     sentiment = F.when(F.col("predicted") == F.lit(positive_label), "positive").otherwise("negative")
     return scored.select("id", *keep, "content", sentiment.alias("sentiment"))

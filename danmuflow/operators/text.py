@@ -16,13 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from danmuflow.functions.partitioning import spread
 from danmuflow.functions.ranking import top_n_per_group
 from danmuflow.functions.segmenter import build_index, segment
+from danmuflow.session import work_dir
 
 # A lexicon is broadcast to every executor; beyond this many words the job stops
 # instead of shipping an unbounded table.
 MAX_LEXICON_WORDS = 5_000_000
 WORD_START = r"^[\p{L}\p{N}_]"
+MAX_BROADCAST_CANDIDATES = 2_000_000
 
 
 def lexicon_index(lexicon: DataFrame):
@@ -51,7 +54,8 @@ def tokens_column(content: Column, index_bc) -> Column:
 def tokenize(comments: DataFrame, lexicon: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``(id, *keep, pos, token)``: one row per token, ``pos`` from 0."""
     bc = lexicon_index(lexicon)
-    return (comments.select("id", *keep, tokens_column(F.col("content"), bc).alias("_t"))
+    return (spread(comments.select("id", *keep, "content"))
+            .select("id", *keep, tokens_column(F.col("content"), bc).alias("_t"))
             .select("id", *keep, F.posexplode("_t").alias("pos", "token"))
             .withColumn("pos", F.col("pos").cast("int")))
 
@@ -85,14 +89,21 @@ def approx_top_words(tokens: DataFrame, by: Sequence[str], n: int = 100, min_len
                      candidates: int = 300, tracked: int = 20000) -> DataFrame:
     """Top ``n`` words per group from a mergeable frequent-items sketch.
 
-    Each group's sketch (``approx_top_k``) is built with partial aggregation, so
-    no word list of a group is ever gathered. The ``candidates`` best words per
-    group are then counted exactly with a semi-join, so reported counts are
-    exact; the sketch only decides which words are counted.
+    Tokens are checkpointed once, so tokenizing is not repeated. Each group's
+    sketch (``approx_top_k``) is built with partial aggregation, so no word
+    list of a group is gathered and the full (group, word) table is never
+    shuffled. The ``candidates`` best words per group are then counted exactly,
+    so reported counts are exact; the sketch only decides which words are
+    counted. The candidate table is broadcast when it is small enough.
     """
-    words = tokens.where(F.length("token") >= min_len).select(*by, F.col("token").alias("word"))
+    work_dir(tokens.sparkSession)
+    words = (tokens.where(F.length("token") >= min_len).select(*by, F.col("token").alias("word"))
+             .checkpoint(eager=True))
     sketch = words.groupBy(*by).agg(F.expr(f"approx_top_k(word, {candidates}, {tracked})").alias("_top"))
-    cand = sketch.select(*by, F.explode("_top").alias("_c")).select(*by, F.col("_c.item").alias("word"))
+    cand = (sketch.select(*by, F.explode("_top").alias("_c")).select(*by, F.col("_c.item").alias("word"))
+            .checkpoint(eager=True))
+    if cand.count() <= MAX_BROADCAST_CANDIDATES:
+        cand = F.broadcast(cand)
     exact = (words.join(cand, [*by, "word"], "left_semi")
              .groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n")))
     ranked = top_n_per_group(exact, by, [F.desc("n"), F.asc("word")], n)
