@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from danmuflow.functions.ranking import top_n_per_group
 from danmuflow.functions.timeutil import local_ts, weekday_label
-from danmuflow.operators.filters import filter_episode
+from danmuflow.operators.filters import filter_episode, filter_time_range
 
 BY = ("title_key",)
 
@@ -73,9 +73,18 @@ def dense_counts(df: DataFrame, group_cols: Sequence[str], bucket: Column, n_buc
             .select(*group_cols, F.col("b").alias(bucket_name), F.col("n").cast("bigint").alias("n_comments")))
 
 
+def _selected(comments: DataFrame, episode, start_date, end_date, tz: str) -> DataFrame:
+    return filter_time_range(filter_episode(comments, episode=episode), start_date, end_date, tz)
+
+
 def hourly_distribution(comments: DataFrame, tz: str = "UTC", by: Sequence[str] = BY,
-                        dense: bool = True) -> DataFrame:
-    """Comments per local hour of day; with ``dense`` all 24 hours per group."""
+                        dense: bool = True, episode=None, start_date=None, end_date=None) -> DataFrame:
+    """Comments per local hour of day; with ``dense`` all 24 hours per group.
+
+    ``episode`` and the dates optionally restrict the rows first, dates by the
+    rules of ``filter_time_range``.
+    """
+    comments = _selected(comments, episode, start_date, end_date, tz)
     hour = F.hour(local_ts("create_time", tz))
     if not dense:
         return comments.groupBy(*by, hour.alias("hour")).agg(F.count(F.lit(1)).alias("n_comments"))
@@ -83,8 +92,12 @@ def hourly_distribution(comments: DataFrame, tz: str = "UTC", by: Sequence[str]
 
 
 def weekday_distribution(comments: DataFrame, tz: str = "UTC", by: Sequence[str] = BY,
-                         dense: bool = True) -> DataFrame:
-    """Comments per local weekday, 0 = Monday, labelled; with ``dense`` all 7 days."""
+                         dense: bool = True, episode=None, start_date=None, end_date=None) -> DataFrame:
+    """Comments per local weekday, 0 = Monday, labelled; with ``dense`` all 7 days.
+
+    ``episode`` and the dates optionally restrict the rows first.
+    """
+    comments = _selected(comments, episode, start_date, end_date, tz)
     wd = F.weekday(local_ts("create_time", tz))
     if dense:
         out = dense_counts(comments, by, wd, 7, "weekday")
@@ -106,12 +119,13 @@ def weekday_hour_matrix(comments: DataFrame, tz: str = "UTC", by: Sequence[str]
 
 
 def playback_histogram(comments: DataFrame, n: int = 30, width_ms: int = 60000,
-                       by: Sequence[str] = BY) -> DataFrame:
+                       by: Sequence[str] = BY, episode=None) -> DataFrame:
     """``n`` bins of ``width_ms`` over ``[0, n*width_ms]``, the last bin closed.
 
     Every (group, episode) with any row gets ``n`` rows, even when all its
     offsets fall outside the range.
     """
+    comments = _episode(comments, episode)
     t = F.col("time_offset")
     in_range = (t >= 0) & (t <= n * width_ms)
     bucket = F.when(in_range, F.least(F.floor(t / width_ms), F.lit(n - 1)))

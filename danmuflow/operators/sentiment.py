@@ -142,8 +142,12 @@ def top_comments(scored: DataFrame, by: Sequence[str] = ("title_key",), n: int =
     return ranked.select(*by, "sentiment", F.col("rank").cast("int"), "content", "n")
 
 
-def sentiment_report(comments: DataFrame, model: PipelineModel, by: Sequence[str] = ("title_key",)) -> DataFrame:
-    """One row per group: the two shares and the top texts of each class in rank order."""
+def sentiment_report(comments: DataFrame, model: PipelineModel, by: Sequence[str] = ("title_key",),
+                     episode=None) -> DataFrame:
+    """One row per group: the two shares and the top texts of each class in rank
+    order; ``episode`` optionally restricts the rows to one episode."""
+    if episode is not None and not (isinstance(episode, str) and episode.lower() == "all"):
+        comments = comments.where(F.col("episode") == F.lit(int(episode)))
     scored = score_sentiment(comments, model, keep=by)
     groups = comments.select(*by).distinct()
     ratio = shares(scored, groups, by)
