@@ -70,6 +70,8 @@ def extract_cover_url(pages: DataFrame, prefix: str) -> DataFrame:
 
 def page_fields(pages: DataFrame, n: int = SCRIPT_INDEX, min_scripts: int = MIN_SCRIPTS) -> DataFrame:
     """Pages with their script, title and parsed video id array (nulls where absent)."""
+    if {"script", "title", "video_ids"} <= set(pages.columns):
+        return pages
     ids_text = _first_match(F.col("script"), VIDEO_IDS_PATTERN)
     return (with_script(pages, n, min_scripts)
             .withColumn("title", _first_match(F.col("script"), TITLE_PATTERN))

@@ -69,7 +69,11 @@ def filter_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     number or underscore. The stop list is part of the bounded lexicon, so it is
     broadcast."""
     kept = tokens.where(F.col("token").rlike(WORD_START))
-    return kept.join(F.broadcast(stop_words(lexicon)), "token", "left_anti").select(*tokens.columns)
+    stop = stop_words(lexicon)
+    n = stop.count()
+    if n > MAX_LEXICON_WORDS:
+        raise ValueError(f"stop list has {n} words; the limit for broadcasting is {MAX_LEXICON_WORDS}")
+    return kept.join(F.broadcast(stop), "token", "left_anti").select(*tokens.columns)
 
 
 def word_counts(tokens: DataFrame, by: Sequence[str], min_len: int = 2) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from danmuflow.operators import activity, filters
+from danmuflow.session import run_dir
+from danmuflow.sources.export import export_json, read_export
 from danmuflow.sources.tables import comments
 
 # Report parameters used by the named jobs.
@@ -214,3 +216,16 @@ def comment_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 COMMENT_TEXTS_SQL = """
 SELECT id, title_key, episode, content FROM danmu WHERE length(content) > 0
 """
+
+
+def export_episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The episode summary exported as JSON records under display names, read back."""
+    path = f"{run_dir(spark, 'export')}/episode_summary"
+    export_json(activity.episode_summary(comments(spark, data_dir)), path)
+    return read_export(spark, path, "title_key STRING, `集数` INT, `弹幕数量` BIGINT, `平均长度` DOUBLE")
+
+
+EXPORT_EPISODE_SUMMARY_SQL = """
+SELECT title_key, episode AS "集数", count(*) AS "弹幕数量", avg(length(content)) AS "平均长度"
+FROM danmu GROUP BY title_key, episode
+"""

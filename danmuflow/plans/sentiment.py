@@ -37,6 +37,11 @@ def char_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.char_vocabulary(tables.labeled(spark, data_dir))
 
 
+def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label ids from 0 in order of first appearance in the labelled texts."""
+    return FE.index_labels(tables.labeled(spark, data_dir))
+
+
 def encode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled text as 180 character ids, zeros after."""
     lab = tables.labeled(spark, data_dir)

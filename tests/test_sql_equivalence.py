@@ -24,6 +24,7 @@ CASES = [
     (activity.filter_time_range, activity.FILTER_TIME_RANGE_SQL),
     (activity.filter_date_range, activity.FILTER_DATE_RANGE_SQL),
     (activity.comment_texts, activity.COMMENT_TEXTS_SQL),
+    (activity.export_episode_summary, activity.EXPORT_EPISODE_SUMMARY_SQL),
     (catalog.list_titles, catalog.LIST_TITLES_SQL),
     (catalog.search_titles, catalog.SEARCH_TITLES_SQL),
     (catalog.search_titles_like, catalog.SEARCH_TITLES_LIKE_SQL),
