@@ -28,8 +28,23 @@ WORD_START = r"^[\p{L}\p{N}_]"
 MAX_BROADCAST_CANDIDATES = 2_000_000
 
 
+_INDEXES: dict = {}
+
+
 def lexicon_index(lexicon: DataFrame):
-    """Broadcast handle of the lexicon's segmentation index, after a size check."""
+    """Broadcast handle of the lexicon's segmentation index, after a size check.
+
+    The handle is reused for the same lexicon plan within one application, so
+    several reports over one lexicon ship it to the executors once.
+    """
+    spark = lexicon.sparkSession
+    key = (spark.sparkContext.applicationId, lexicon.semanticHash())
+    if key not in _INDEXES:
+        _INDEXES[key] = _build_index(lexicon)
+    return _INDEXES[key]
+
+
+def _build_index(lexicon: DataFrame):
     words = lexicon.select("word").where(F.col("word").isNotNull()).distinct()
     n = words.count()
     if n > MAX_LEXICON_WORDS:
