@@ -46,10 +46,10 @@ def fingerprints(comments: DataFrame, key: str) -> DataFrame:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """Readable reports of the store; entries with missing fields are left out so
-    that they are computed again."""
+    """Readable reports of the store. Unreadable files and entries with missing
+    fields are left out, so that those titles are computed again."""
     try:
-        df = spark.read.schema(REPORT_SCHEMA).parquet(path)
+        df = spark.read.schema(REPORT_SCHEMA).option("ignoreCorruptFiles", "true").parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], REPORT_SCHEMA)
     ok = F.lit(True)

@@ -149,3 +149,13 @@ def test_ratio_zero_without_rows(spark, model):
     rep = M.sentiment_report(empty, model).first()
     assert rep.top_positive == [] and rep.top_negative == []
     assert M.sentiment_distribution(empty, model).where(F.col("sentiment") == "未知").first().n_comments == 1
+
+
+def test_report_store_skips_unreadable_files(spark, d, model, tmp_path):
+    comments = tables.comments(spark, d)
+    store = tmp_path / "reports"
+    _, n1 = RS.cached_sentiment_report(spark, comments, model, str(store))
+    # A deliberately corrupted store file, made up for the test.
+    (store / "part-99999-broken.parquet").write_bytes(b"PAR1 not really parquet")
+    result, n2 = RS.cached_sentiment_report(spark, comments, model, str(store))
+    assert n2 == 0 and result.count() == n1
