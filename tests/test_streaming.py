@@ -53,3 +53,20 @@ def test_segment_stream_equals_batch_ingest(spark, tmp_path):
     assert sorted((r.title_key, r.episode, r.time_offset, r.create_time, r.content) for r in got) == exp
     assert sorted(map(tuple, again)) == sorted(map(tuple, got))
     assert len({r.id for r in got}) == len(got)
+
+
+def test_segment_stream_resumes_with_new_files(spark, tmp_path):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    segs = tables.segments(spark, d)
+    first, second = segs.randomSplit([0.5, 0.5], seed=3)
+    src = str(tmp_path / "src")
+    first.write.parquet(f"{src}/a")
+    vmap = video_episode_map(tables.pages(spark, d))
+    store = tables.comments(spark, d)
+    args = (f"{tmp_path}/ck", f"{tmp_path}/st", f"{tmp_path}/out")
+    stream_ingest.stream_append_segments(spark, f"{src}/*", vmap, store, *args)
+    second.write.parquet(f"{src}/b")
+    got = stream_ingest.stream_append_segments(spark, f"{src}/*", vmap, store, *args).collect()
+    exp = sorted(brute.appended(d))
+    assert sorted((r.title_key, r.episode, r.time_offset, r.create_time, r.content) for r in got) == exp
+    assert len({r.id for r in got}) == len(got)
