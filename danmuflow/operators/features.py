@@ -72,7 +72,8 @@ def encode_sequences(texts: DataFrame, vocabulary: DataFrame, max_len: int = 180
         raise ValueError("padding is 'after' or 'before'; unknown is 'drop' or 'zero'")
     vocab = checked_broadcast(vocabulary.select("token", "token_id"), MAX_VOCABULARY, "vocabulary")
     base = texts.where(F.col(column).isNotNull()).select("id", column)
-    exploded = base.select("id", F.posexplode(chars(F.col(column))).alias("pos", "token"))
+    exploded = (base.select("id", F.posexplode_outer(chars(F.col(column))).alias("pos", "token"))
+                .where(F.col("token").isNotNull()))
     how = "inner" if unknown == "drop" else "left"
     mapped = exploded.join(vocab, "token", how).select(
         "id", "pos", F.coalesce(F.col("token_id"), F.lit(0)).cast("int").alias("token_id"))

@@ -69,9 +69,13 @@ def tokens_column(content: Column, index_bc) -> Column:
 def tokenize(comments: DataFrame, lexicon: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``(id, *keep, pos, token)``: one row per token, ``pos`` from 0."""
     bc = lexicon_index(lexicon)
+    # The outer explode keeps the optimizer from inferring a filter on the
+    # token array and pushing it below the repartition, which would run the
+    # segmenter twice; rows of texts without tokens are dropped right after.
     return (spread(comments.select("id", *keep, "content"))
             .select("id", *keep, tokens_column(F.col("content"), bc).alias("_t"))
-            .select("id", *keep, F.posexplode("_t").alias("pos", "token"))
+            .select("id", *keep, F.posexplode_outer("_t").alias("pos", "token"))
+            .where(F.col("token").isNotNull())
             .withColumn("pos", F.col("pos").cast("int")))
 
 
