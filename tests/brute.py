@@ -168,3 +168,56 @@ def appended(data_dir: str) -> list[tuple]:
         seen.add(key)
         out.append((key[0], key[1], key[2], key[3], content))
     return out
+
+
+def incoming_catalog(pages: list[dict]) -> dict:
+    """Exact title -> fields of the latest accepted page."""
+    best = {}
+    for p in pages:
+        info = page_info(p)
+        if reject_reason(p, info) is not None:
+            continue
+        rank = (p["fetched_at"], p["page_id"])
+        if info["title"] not in best or rank > best[info["title"]][0]:
+            best[info["title"]] = (rank, tuple(info[n] for _, n in FIELDS))
+    return {t: v for t, (_, v) in best.items()}
+
+
+def crawl_report(data_dir: str) -> dict:
+    pages = load(data_dir, "show_pages")
+    segments = load(data_dir, "barrage_segments")
+    danmu = load(data_dir, "danmu")
+    vmap = video_map(pages)
+    kept = kept_segments(segments)
+    stored = {(r["title_key"], r["episode"], r["time_offset"], r["create_time"], r["content"][:255]) for r in danmu}
+    seen_fetch, items = set(), []
+    for row in segments:
+        k = (row["video_id"], row["segment_no"])
+        if k not in kept or kept[k][0] != row["fetched_at"]:
+            continue
+        fk = (row["video_id"], row["segment_no"], row["fetched_at"])
+        if fk in seen_fetch or row["video_id"] not in vmap:
+            continue
+        seen_fetch.add(fk)
+        _, key, ep = vmap[row["video_id"]]
+        for pos, it in enumerate(parse_payload(row["payload"])[1]):
+            if it["time_offset"] is None or it["create_time"] is None or it["content"] is None:
+                continue
+            items.append(((ep, row["segment_no"], row["video_id"], pos),
+                          (key, ep, it["time_offset"], it["create_time"], it["content"][:255])))
+    items.sort()
+    report, seen = {}, set()
+    for _, key in items:
+        g = report.setdefault((key[0], key[1]), [0, 0, 0, 0])
+        g[1] += 1
+        if key in stored:
+            g[3] += 1
+        elif key not in seen:
+            g[2] += 1
+        seen.add(key)
+    for (v, s) in kept:
+        if v in vmap:
+            g = report.get((vmap[v][1], vmap[v][2]))
+            if g is not None:
+                g[0] += 1
+    return {k: (a, b, c, d, b - c - d) for k, (a, b, c, d) in report.items()}

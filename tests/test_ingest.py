@@ -185,3 +185,55 @@ def test_page_fields_made_rows(spark):
     assert [r.video_id for r in P.extract_episodes(df).orderBy("episode").collect()] == ["a", "b", "a"]
     m = P.extract_metadata(df).first()
     assert m.popularity == "7" and m.type == "无"
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_catalog_upsert_and_changes_on_tables(spark, name):
+    d = folder(name)
+    stored = {r["title"]: r for r in brute.load(d, "show_info")}
+    incoming = brute.incoming_catalog(brute.load(d, "show_pages"))
+    fields = ["type", "nation", "popularity", "update_time", "introduction"]
+    got = {r.title: r for r in J.upsert_catalog(spark, d).collect()}
+    assert set(got) == set(stored) | set(incoming)
+    top = max(r["id"] for r in stored.values())
+    for t, r in got.items():
+        if t in stored:
+            assert r.id == stored[t]["id"]
+        else:
+            assert r.id > top
+        want = incoming[t] if t in incoming else tuple(stored[t][f] for f in fields)
+        assert tuple(getattr(r, f) for f in fields) == want
+    assert len({r.id for r in got.values()}) == len(got)
+    changes = {r.title: (r.change, r.n_fields) for r in J.catalog_changes(spark, d).collect()}
+    for t in got:
+        if t not in stored:
+            assert changes[t] == ("new", 0)
+        elif t not in incoming:
+            assert changes[t] == ("unseen", 0)
+        else:
+            n = sum(a != b for a, b in zip(incoming[t], (stored[t][f] for f in fields)))
+            assert changes[t] == (("updated", n) if n else ("unchanged", 0))
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_crawl_report_matches_row_by_row(spark, name):
+    d = folder(name)
+    got = {(r.title_key, r.episode): (r.n_segments, r.n_items, r.n_inserted, r.n_stored, r.n_repeats)
+           for r in J.crawl_episode_report(spark, d).collect()}
+    assert got == brute.crawl_report(d)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_title_key_collisions_on_tables(spark, name):
+    d = folder(name)
+    titles = {r["title"] for r in brute.load(d, "show_info")}
+    for p in brute.load(d, "show_pages"):
+        info = brute.page_info(p)
+        if info["script"] is not None and info["title"] is not None:
+            titles.add(info["title"])
+    by_key = {}
+    for t in titles:
+        by_key.setdefault(brute.title_key(t), set()).add(t)
+    exp = {k: sorted(v) for k, v in by_key.items() if len(v) > 1}
+    got = {r.title_key: list(r.titles) for r in J.title_key_collisions(spark, d).collect()}
+    assert got == exp
