@@ -24,11 +24,32 @@ def extract_script(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.extract_script(tables.pages(spark, data_dir))
 
 
+EXTRACT_SCRIPT_SQL = r"""
+WITH s AS (
+  SELECT page_id, html, regexp_extract_all(html, '(?is)<script\b[^>]*>(.*?)</script\s*>', 1) AS b
+  FROM show_pages)
+SELECT page_id,
+       CAST(CASE WHEN html IS NULL THEN NULL ELSE len(b) END AS INTEGER) AS n_scripts,
+       CASE WHEN len(b) >= 14 THEN regexp_replace(b[13], '^\s+|\s+$', '', 'g') END AS script
+FROM s
+"""
+
+
 def extract_cover_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cover image of every rendered page."""
     return P.extract_cover_url(tables.pages(spark, data_dir), COVER_PREFIX)
 
 
+EXTRACT_COVER_URL_SQL = r"""
+WITH s AS (
+  SELECT page_id,
+         list_filter(regexp_extract_all(coalesce(html, ''), '(?is)<img\b[^>]*?\ssrc="([^"]*)"', 1),
+                     lambda u: starts_with(u, 'https://img.vcdn.example/vcover/')) AS c
+  FROM show_pages)
+SELECT page_id, CAST(len(c) AS INTEGER) AS n_covers, c[-1] AS cover_url FROM s
+"""
+
+
 def extract_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title and numbered episode video ids of every page."""
     return P.extract_episodes(tables.pages(spark, data_dir))
@@ -79,6 +100,13 @@ def store_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.store_key_violations(tables.comments(spark, data_dir))
 
 
+STORE_KEY_VIOLATIONS_SQL = """
+SELECT title_key, episode, time_offset, create_time, substr(content, 1, 255) AS prefix,
+       count(*) AS n_rows, list_sort(list(id)) AS ids
+FROM danmu GROUP BY 1, 2, 3, 4, 5 HAVING count(*) >= 2
+"""
+
+
 def dedupe_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store compacted to one row per insert key, written to a new folder."""
     path = f"{run_dir(spark, 'deduped')}/store"
@@ -86,6 +114,14 @@ def dedupe_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.read_partitioned(spark, path)
 
 
+DEDUPE_STORE_SQL = """
+SELECT id, title_key, episode, time_offset, create_time, content FROM (
+  SELECT *, row_number() OVER (PARTITION BY title_key, episode, time_offset, create_time, substr(content, 1, 255)
+                               ORDER BY id) AS rn
+  FROM danmu) WHERE rn = 1
+"""
+
+
 def append_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """New comments of the crawl batch, appended to a partitioned store."""
     store_dir = f"{run_dir(spark, 'append')}/store"

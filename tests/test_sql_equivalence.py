@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from danmuflow.plans import activity, catalog
+from danmuflow.plans import activity, catalog, ingest
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -33,6 +33,10 @@ CASES = [
     (catalog.catalog_coverage, catalog.CATALOG_COVERAGE_SQL),
     (catalog.title_activity_ranking, catalog.TITLE_ACTIVITY_RANKING_SQL),
     (catalog.activity_by_type_nation, catalog.ACTIVITY_BY_TYPE_NATION_SQL),
+    (ingest.extract_script, ingest.EXTRACT_SCRIPT_SQL),
+    (ingest.extract_cover_url, ingest.EXTRACT_COVER_URL_SQL),
+    (ingest.store_key_violations, ingest.STORE_KEY_VIOLATIONS_SQL),
+    (ingest.dedupe_store, ingest.DEDUPE_STORE_SQL),
 ]
 
 
