@@ -60,6 +60,44 @@ def extract_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.extract_metadata(tables.pages(spark, data_dir))
 
 
+# Page fields in SQL: the 13th script of pages with at least 14, the first
+# title and the first video id array.
+PAGE_FIELDS_SQL = r"""WITH s AS (
+  SELECT page_id, url, html, regexp_extract_all(html, '(?is)<script\b[^>]*>(.*?)</script\s*>', 1) AS b
+  FROM show_pages),
+t AS (
+  SELECT page_id, url, html,
+         CASE WHEN len(b) >= 14 THEN regexp_replace(b[13], '^\s+|\s+$', '', 'g') END AS script
+  FROM s),
+u AS (
+  SELECT *, nullif(regexp_extract(script, '"title":\s*"([^"]+)"', 1), '') AS title,
+         nullif(regexp_extract(script, '"video_ids":\s*(\[[^\]\n\r]*\])', 1), '') AS ids_text
+  FROM t)"""
+
+EXTRACT_METADATA_SQL = PAGE_FIELDS_SQL + r"""
+SELECT page_id, title,
+       coalesce(nullif(regexp_extract(script, '"type_name"\s*:\s*"([^"]+)"', 1), ''), '无') AS type,
+       coalesce(nullif(regexp_extract(script, '"area_name"\s*:\s*"([^"]+)"', 1), ''), '无') AS nation,
+       coalesce(nullif(regexp_extract(script, '"hotval"\s*:\s*"([^"]+)"', 1), ''), '无') AS popularity,
+       coalesce(nullif(regexp_extract(script, '"holly_online_time"\s*:\s*"([^"]+)"', 1), ''), '无') AS update_time,
+       coalesce(nullif(regexp_extract(script, '"cover_description"\s*:\s*"([^"]+)"', 1), ''), '无')
+         AS introduction
+FROM u WHERE script IS NOT NULL AND title IS NOT NULL
+"""
+
+PAGE_REJECTS_SQL = PAGE_FIELDS_SQL + r""",
+v AS (
+  SELECT page_id, url,
+         CASE WHEN html IS NULL THEN 'no_html'
+              WHEN script IS NULL THEN 'few_scripts'
+              WHEN title IS NULL THEN 'no_title'
+              WHEN ids_text IS NULL OR NOT json_valid(ids_text)
+                   OR len(from_json(ids_text, '["VARCHAR"]')) = 0 THEN 'no_video_ids' END AS reason
+  FROM u)
+SELECT page_id, url, reason FROM v WHERE reason IS NOT NULL
+"""
+
+
 def page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages that give no catalog row or episodes, with the first reason."""
     return P.page_rejects(tables.pages(spark, data_dir))

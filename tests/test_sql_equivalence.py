@@ -37,6 +37,8 @@ CASES = [
     (ingest.extract_cover_url, ingest.EXTRACT_COVER_URL_SQL),
     (ingest.store_key_violations, ingest.STORE_KEY_VIOLATIONS_SQL),
     (ingest.dedupe_store, ingest.DEDUPE_STORE_SQL),
+    (ingest.extract_metadata, ingest.EXTRACT_METADATA_SQL),
+    (ingest.page_rejects, ingest.PAGE_REJECTS_SQL),
 ]
 
 
