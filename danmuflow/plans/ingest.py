@@ -63,10 +63,11 @@ def extract_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 # Page fields in SQL: the 13th script of pages with at least 14, the first
 # title and the first video id array.
 PAGE_FIELDS_SQL = r"""WITH s AS (
-  SELECT page_id, url, html, regexp_extract_all(html, '(?is)<script\b[^>]*>(.*?)</script\s*>', 1) AS b
+  SELECT page_id, url, fetched_at, html,
+         regexp_extract_all(html, '(?is)<script\b[^>]*>(.*?)</script\s*>', 1) AS b
   FROM show_pages),
 t AS (
-  SELECT page_id, url, html,
+  SELECT page_id, url, fetched_at, html,
          CASE WHEN len(b) >= 14 THEN regexp_replace(b[13], '^\s+|\s+$', '', 'g') END AS script
   FROM s),
 u AS (
@@ -98,6 +99,39 @@ SELECT page_id, url, reason FROM v WHERE reason IS NOT NULL
 """
 
 
+# Episode rows of pages with a script, a title and a readable id array.
+EPISODES_CTE = r""",
+e AS (
+  SELECT page_id, fetched_at, title, from_json(ids_text, '["VARCHAR"]') AS ids FROM u
+  WHERE script IS NOT NULL AND title IS NOT NULL AND ids_text IS NOT NULL AND json_valid(ids_text)),
+x AS (
+  SELECT page_id, fetched_at, title, unnest(ids) AS video_id,
+         CAST(unnest(generate_series(1, len(ids))) AS INTEGER) AS episode
+  FROM e)"""
+
+EXTRACT_EPISODES_SQL = PAGE_FIELDS_SQL + EPISODES_CTE + """
+SELECT page_id, episode, title, video_id FROM x
+"""
+
+VIDEO_EPISODE_MAP_SQL = PAGE_FIELDS_SQL + EPISODES_CTE + r""",
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY fetched_at DESC, page_id DESC, episode ASC) AS rn
+  FROM x)
+SELECT video_id, title, regexp_replace(replace(title, ' ', '_'), '[^\p{L}\p{N}_]', '', 'g') AS title_key,
+       episode, page_id
+FROM r WHERE rn = 1
+"""
+
+TITLE_KEY_COLLISIONS_SQL = PAGE_FIELDS_SQL + r""",
+m AS (
+  SELECT title FROM u WHERE script IS NOT NULL AND title IS NOT NULL
+  UNION SELECT title FROM show_info),
+k AS (SELECT regexp_replace(replace(title, ' ', '_'), '[^\p{L}\p{N}_]', '', 'g') AS title_key, title FROM m)
+SELECT title_key, CAST(count(*) AS INTEGER) AS n_titles, list_sort(list(title)) AS titles
+FROM k GROUP BY title_key HAVING count(*) >= 2
+"""
+
+
 def page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages that give no catalog row or episodes, with the first reason."""
     return P.page_rejects(tables.pages(spark, data_dir))

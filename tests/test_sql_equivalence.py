@@ -39,6 +39,9 @@ CASES = [
     (ingest.dedupe_store, ingest.DEDUPE_STORE_SQL),
     (ingest.extract_metadata, ingest.EXTRACT_METADATA_SQL),
     (ingest.page_rejects, ingest.PAGE_REJECTS_SQL),
+    (ingest.extract_episodes, ingest.EXTRACT_EPISODES_SQL),
+    (ingest.video_episode_map, ingest.VIDEO_EPISODE_MAP_SQL),
+    (ingest.title_key_collisions, ingest.TITLE_KEY_COLLISIONS_SQL),
 ]
 
 
