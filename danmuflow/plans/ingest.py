@@ -162,6 +162,19 @@ def segments_until_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.segments_until_gap(tables.segments(spark, data_dir))
 
 
+SEGMENTS_UNTIL_GAP_SQL = """
+WITH f AS (
+  SELECT video_id, segment_no, fetched_at, CAST(json_array_length(payload, '$.barrage_list') AS INTEGER) AS n_items
+  FROM barrage_segments
+  WHERE json_valid(payload) AND json_type(payload, '$.barrage_list') = 'ARRAY'),
+c AS (
+  SELECT video_id, segment_no, max(fetched_at) AS fetched_at, arg_max(n_items, fetched_at) AS n_items
+  FROM f WHERE n_items > 0 AND segment_no >= 0 AND segment_no < 10000 GROUP BY video_id, segment_no),
+r AS (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY segment_no) - 1 AS pos FROM c)
+SELECT video_id, segment_no, fetched_at, n_items FROM r WHERE segment_no = pos
+"""
+
+
 def segment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unreadable payloads and unstorable items, with a reason each."""
     return S.segment_rejects(tables.segments(spark, data_dir))
@@ -217,6 +230,51 @@ def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Incoming catalog rows: per exact title, the fields of the latest accepted page.
+INCOMING_CATALOG_CTE = r""",
+acc AS (
+  SELECT * FROM u WHERE html IS NOT NULL AND script IS NOT NULL AND title IS NOT NULL
+    AND ids_text IS NOT NULL AND json_valid(ids_text) AND len(from_json(ids_text, '["VARCHAR"]')) > 0),
+meta AS (
+  SELECT title, fetched_at, page_id,
+         coalesce(nullif(regexp_extract(script, '"type_name"\s*:\s*"([^"]+)"', 1), ''), '无') AS type,
+         coalesce(nullif(regexp_extract(script, '"area_name"\s*:\s*"([^"]+)"', 1), ''), '无') AS nation,
+         coalesce(nullif(regexp_extract(script, '"hotval"\s*:\s*"([^"]+)"', 1), ''), '无') AS popularity,
+         coalesce(nullif(regexp_extract(script, '"holly_online_time"\s*:\s*"([^"]+)"', 1), ''), '无')
+           AS update_time,
+         coalesce(nullif(regexp_extract(script, '"cover_description"\s*:\s*"([^"]+)"', 1), ''), '无')
+           AS introduction,
+         row_number() OVER (PARTITION BY title ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM acc),
+inc AS (SELECT title, type, nation, popularity, update_time, introduction FROM meta WHERE rn = 1)"""
+
+CATALOG_CHANGES_SQL = PAGE_FIELDS_SQL + INCOMING_CATALOG_CTE + """,
+j AS (
+  SELECT coalesce(s.title, i.title) AS title, s.title IS NOT NULL AS stored, i.title IS NOT NULL AS seen,
+         (s.type IS DISTINCT FROM i.type)::INT + (s.nation IS DISTINCT FROM i.nation)::INT
+         + (s.popularity IS DISTINCT FROM i.popularity)::INT + (s.update_time IS DISTINCT FROM i.update_time)::INT
+         + (s.introduction IS DISTINCT FROM i.introduction)::INT AS n
+  FROM show_info s FULL OUTER JOIN inc i ON s.title = i.title)
+SELECT title,
+       CASE WHEN NOT stored THEN 'new' WHEN NOT seen THEN 'unseen' WHEN n > 0 THEN 'updated' ELSE 'unchanged' END
+         AS change,
+       CAST(CASE WHEN stored AND seen AND n > 0 THEN n ELSE 0 END AS INTEGER) AS n_fields
+FROM j
+"""
+
+UPSERT_CATALOG_SQL = PAGE_FIELDS_SQL + INCOMING_CATALOG_CTE + """
+SELECT coalesce(s.id, (SELECT max(id) FROM show_info)
+                      + row_number() OVER (PARTITION BY s.id IS NULL ORDER BY i.title)) AS id,
+       coalesce(s.title, i.title) AS title,
+       CASE WHEN i.title IS NOT NULL THEN i.type ELSE s.type END AS type,
+       CASE WHEN i.title IS NOT NULL THEN i.nation ELSE s.nation END AS nation,
+       CASE WHEN i.title IS NOT NULL THEN i.popularity ELSE s.popularity END AS popularity,
+       CASE WHEN i.title IS NOT NULL THEN i.update_time ELSE s.update_time END AS update_time,
+       CASE WHEN i.title IS NOT NULL THEN i.introduction ELSE s.introduction END AS introduction
+FROM show_info s FULL OUTER JOIN inc i ON s.title = i.title
+"""
+
+
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the crawl did to each catalog title."""
     pages = tables.pages(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -29,13 +30,24 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return v.isoformat()
     return v
 
 
 def rows_of_spark(df) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
+    """Rows of ``df`` with timestamps read as UTC wall-clock times."""
+    conf = df.sparkSession.conf
+    zone = conf.get("spark.sql.session.timeZone")
+    conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        return [tuple(_norm(x) for x in r) for r in df.collect()]
+    finally:
+        conf.set("spark.sql.session.timeZone", zone)
 
 
 def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:

@@ -42,6 +42,9 @@ CASES = [
     (ingest.extract_episodes, ingest.EXTRACT_EPISODES_SQL),
     (ingest.video_episode_map, ingest.VIDEO_EPISODE_MAP_SQL),
     (ingest.title_key_collisions, ingest.TITLE_KEY_COLLISIONS_SQL),
+    (ingest.segments_until_gap, ingest.SEGMENTS_UNTIL_GAP_SQL),
+    (ingest.catalog_changes, ingest.CATALOG_CHANGES_SQL),
+    (ingest.upsert_catalog, ingest.UPSERT_CATALOG_SQL),
 ]
 
 
