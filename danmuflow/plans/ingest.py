@@ -157,6 +157,26 @@ def parse_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.parse_segments(tables.segments(spark, data_dir))
 
 
+PARSE_SEGMENTS_SQL = r"""
+WITH f AS (
+  SELECT video_id, segment_no, fetched_at, CAST(json_extract(payload, '$.barrage_list') AS JSON[]) AS items
+  FROM barrage_segments
+  WHERE json_valid(payload) AND json_type(payload, '$.barrage_list') = 'ARRAY'),
+x AS (
+  SELECT video_id, segment_no, fetched_at, unnest(items) AS it,
+         unnest(generate_series(0, len(items) - 1)) AS pos
+  FROM f)
+SELECT video_id, segment_no, fetched_at, CAST(pos AS INTEGER) AS item_pos,
+       json_extract_string(it, '$.id') AS item_id,
+       CASE WHEN regexp_full_match(json_extract_string(it, '$.time_offset'), '[+-]?[0-9]+')
+            THEN TRY_CAST(json_extract_string(it, '$.time_offset') AS BIGINT) END AS time_offset,
+       CASE WHEN regexp_full_match(json_extract_string(it, '$.create_time'), '[+-]?[0-9]+')
+            THEN TRY_CAST(json_extract_string(it, '$.create_time') AS BIGINT) END AS create_time,
+       json_extract_string(it, '$.content') AS content
+FROM x
+"""
+
+
 def segments_until_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments kept by the crawler's first-gap rule, one fetch each."""
     return S.segments_until_gap(tables.segments(spark, data_dir))

@@ -45,6 +45,7 @@ CASES = [
     (ingest.segments_until_gap, ingest.SEGMENTS_UNTIL_GAP_SQL),
     (ingest.catalog_changes, ingest.CATALOG_CHANGES_SQL),
     (ingest.upsert_catalog, ingest.UPSERT_CATALOG_SQL),
+    (ingest.parse_segments, ingest.PARSE_SEGMENTS_SQL),
 ]
 
 
