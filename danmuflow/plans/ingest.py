@@ -200,6 +200,32 @@ def segment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.segment_rejects(tables.segments(spark, data_dir))
 
 
+SEGMENT_REJECTS_SQL = r"""
+WITH r AS (
+  SELECT video_id, segment_no, fetched_at, CAST(NULL AS INTEGER) AS item_pos,
+         CASE WHEN payload IS NULL THEN 'no_payload'
+              WHEN NOT json_valid(payload) THEN 'bad_json'
+              WHEN json_type(payload, '$.barrage_list') IS DISTINCT FROM 'ARRAY' THEN 'no_list' END AS reason
+  FROM barrage_segments),
+f AS (
+  SELECT video_id, segment_no, fetched_at, CAST(json_extract(payload, '$.barrage_list') AS JSON[]) AS items
+  FROM barrage_segments
+  WHERE json_valid(payload) AND json_type(payload, '$.barrage_list') = 'ARRAY'),
+x AS (
+  SELECT video_id, segment_no, fetched_at, unnest(items) AS it,
+         unnest(generate_series(0, len(items) - 1)) AS pos
+  FROM f)
+SELECT * FROM r WHERE reason IS NOT NULL
+UNION ALL
+SELECT video_id, segment_no, fetched_at, CAST(pos AS INTEGER) AS item_pos, 'bad_item' AS reason FROM x
+WHERE json_extract_string(it, '$.content') IS NULL
+   OR NOT coalesce(regexp_full_match(json_extract_string(it, '$.time_offset'), '[+-]?[0-9]+'), false)
+   OR TRY_CAST(json_extract_string(it, '$.time_offset') AS BIGINT) IS NULL
+   OR NOT coalesce(regexp_full_match(json_extract_string(it, '$.create_time'), '[+-]?[0-9]+'), false)
+   OR TRY_CAST(json_extract_string(it, '$.create_time') AS BIGINT) IS NULL
+"""
+
+
 def store_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert keys held by more than one stored comment."""
     return ST.store_key_violations(tables.comments(spark, data_dir))
@@ -309,6 +335,11 @@ def write_comments(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
+WRITE_COMMENTS_SQL = """
+SELECT title_key, count(*) AS n_rows FROM danmu GROUP BY title_key
+"""
+
+
 def ingest_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole crawl ingest; returns the comments it inserted."""
     out = run_dir(spark, "ingest")

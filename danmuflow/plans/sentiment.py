@@ -42,6 +42,12 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.index_labels(tables.labeled(spark, data_dir))
 
 
+INDEX_LABELS_SQL = """
+SELECT label, CAST(row_number() OVER (ORDER BY min(id)) - 1 AS INTEGER) AS label_id
+FROM rated_texts WHERE label IS NOT NULL GROUP BY label
+"""
+
+
 def encode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled text as 180 character ids, zeros after."""
     lab = tables.labeled(spark, data_dir)
@@ -60,6 +66,13 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.train_test_split(tables.labeled(spark, data_dir)).select("id", "split")
 
 
+TRAIN_TEST_SPLIT_SQL = """
+SELECT id, CASE WHEN ('0x' || substr(md5(concat('42:', CAST(id AS VARCHAR))), 1, 8))::BIGINT % 10 = 0
+                THEN 'test' ELSE 'train' END AS split
+FROM rated_texts
+"""
+
+
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out predictions of the classifier fitted on the training rows."""
     model = fitted_model(spark, data_dir)

@@ -38,3 +38,14 @@ def stream_append_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.stream_append_segments(
         spark, _table_path(data_dir, "barrage_segments"), video_episode_map(tables.pages(spark, data_dir)),
         tables.comments(spark, data_dir), f"{out}/checkpoint", f"{out}/staged", f"{out}/inserted")
+
+
+STREAM_EPISODE_COUNTS_SQL = """
+SELECT title_key, episode, count(*) AS n_comments FROM danmu GROUP BY title_key, episode
+"""
+
+STREAM_HOURLY_ACTIVITY_SQL = """
+SELECT title_key, to_timestamp(CAST(floor(create_time / 3600) AS BIGINT) * 3600) AS hour_start,
+       count(*) AS n_comments
+FROM danmu GROUP BY 1, 2
+"""

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from danmuflow.plans import activity, catalog, ingest
+from danmuflow.plans import activity, catalog, ingest, sentiment, streams
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -46,6 +46,12 @@ CASES = [
     (ingest.catalog_changes, ingest.CATALOG_CHANGES_SQL),
     (ingest.upsert_catalog, ingest.UPSERT_CATALOG_SQL),
     (ingest.parse_segments, ingest.PARSE_SEGMENTS_SQL),
+    (ingest.segment_rejects, ingest.SEGMENT_REJECTS_SQL),
+    (ingest.write_comments, ingest.WRITE_COMMENTS_SQL),
+    (sentiment.index_labels, sentiment.INDEX_LABELS_SQL),
+    (sentiment.train_test_split, sentiment.TRAIN_TEST_SPLIT_SQL),
+    (streams.stream_episode_counts, streams.STREAM_EPISODE_COUNTS_SQL),
+    (streams.stream_hourly_activity, streams.STREAM_HOURLY_ACTIVITY_SQL),
 ]
 
 
