@@ -37,6 +37,13 @@ def char_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.char_vocabulary(tables.labeled(spark, data_dir))
 
 
+CHAR_VOCABULARY_SQL = r"""
+WITH c AS (SELECT DISTINCT unnest(regexp_extract_all(evaluation, '(?s).')) AS token
+           FROM rated_texts WHERE evaluation IS NOT NULL)
+SELECT token, CAST(row_number() OVER (ORDER BY token) AS INTEGER) AS token_id FROM c
+"""
+
+
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label ids from 0 in order of first appearance in the labelled texts."""
     return FE.index_labels(tables.labeled(spark, data_dir))
@@ -61,6 +68,11 @@ def decode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.decode_sequences(FE.encode_sequences(lab, vocab), vocab)
 
 
+DECODE_SEQUENCES_SQL = """
+SELECT id, right(evaluation, 180) AS text FROM rated_texts WHERE evaluation IS NOT NULL
+"""
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seeded train or test split of every labelled text."""
     return FE.train_test_split(tables.labeled(spark, data_dir)).select("id", "split")

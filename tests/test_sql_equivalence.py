@@ -49,6 +49,8 @@ CASES = [
     (ingest.segment_rejects, ingest.SEGMENT_REJECTS_SQL),
     (ingest.write_comments, ingest.WRITE_COMMENTS_SQL),
     (sentiment.index_labels, sentiment.INDEX_LABELS_SQL),
+    (sentiment.char_vocabulary, sentiment.CHAR_VOCABULARY_SQL),
+    (sentiment.decode_sequences, sentiment.DECODE_SEQUENCES_SQL),
     (sentiment.train_test_split, sentiment.TRAIN_TEST_SPLIT_SQL),
     (streams.stream_episode_counts, streams.STREAM_EPISODE_COUNTS_SQL),
     (streams.stream_hourly_activity, streams.STREAM_HOURLY_ACTIVITY_SQL),
