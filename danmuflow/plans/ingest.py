@@ -349,6 +349,56 @@ def ingest_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
                         tables.catalog(spark, data_dir), I.union_store(spark, base, store_dir), out, store_dir)
 
 
+CRAWL_EPISODE_REPORT_SQL = PAGE_FIELDS_SQL + EPISODES_CTE + r""",
+vr AS (
+  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY fetched_at DESC, page_id DESC, episode ASC) AS rn
+  FROM x),
+vm AS (
+  SELECT video_id, regexp_replace(replace(title, ' ', '_'), '[^\p{L}\p{N}_]', '', 'g') AS title_key, episode
+  FROM vr WHERE rn = 1),
+sf AS (
+  SELECT video_id, segment_no, fetched_at, CAST(json_extract(payload, '$.barrage_list') AS JSON[]) AS items
+  FROM barrage_segments
+  WHERE json_valid(payload) AND json_type(payload, '$.barrage_list') = 'ARRAY'),
+sc AS (
+  SELECT video_id, segment_no, arg_max(items, fetched_at) AS items
+  FROM sf WHERE len(items) > 0 AND segment_no >= 0 AND segment_no < 10000 GROUP BY video_id, segment_no),
+sr AS (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY segment_no) - 1 AS pos FROM sc),
+sk AS (SELECT * FROM sr WHERE segment_no = pos),
+si AS (
+  SELECT video_id, unnest(items) AS it FROM sk),
+sv AS (
+  SELECT vm.title_key, vm.episode,
+         CASE WHEN regexp_full_match(json_extract_string(it, '$.time_offset'), '[+-]?[0-9]+')
+              THEN TRY_CAST(json_extract_string(it, '$.time_offset') AS BIGINT) END AS time_offset,
+         CASE WHEN regexp_full_match(json_extract_string(it, '$.create_time'), '[+-]?[0-9]+')
+              THEN TRY_CAST(json_extract_string(it, '$.create_time') AS BIGINT) END AS create_time,
+         json_extract_string(it, '$.content') AS content
+  FROM si JOIN vm ON si.video_id = vm.video_id),
+pk AS (
+  SELECT title_key, episode, time_offset, create_time, substr(content, 1, 255) AS prefix, count(*) AS n
+  FROM sv WHERE time_offset IS NOT NULL AND create_time IS NOT NULL AND content IS NOT NULL
+  GROUP BY 1, 2, 3, 4, 5),
+st AS (
+  SELECT DISTINCT title_key, episode, time_offset, create_time, substr(content, 1, 255) AS prefix FROM danmu),
+mk AS (
+  SELECT pk.*, st.title_key IS NOT NULL AS stored
+  FROM pk LEFT JOIN st ON pk.title_key = st.title_key AND pk.episode = st.episode
+   AND pk.time_offset = st.time_offset AND pk.create_time = st.create_time AND pk.prefix = st.prefix),
+cn AS (
+  SELECT title_key, episode, CAST(sum(n) AS BIGINT) AS n_items,
+         count(*) FILTER (WHERE NOT stored) AS n_inserted,
+         CAST(coalesce(sum(n) FILTER (WHERE stored), 0) AS BIGINT) AS n_stored
+  FROM mk GROUP BY 1, 2),
+sg AS (
+  SELECT vm.title_key, vm.episode, count(*) AS n_segments FROM sk JOIN vm ON sk.video_id = vm.video_id
+  GROUP BY 1, 2)
+SELECT cn.title_key, cn.episode, coalesce(sg.n_segments, 0) AS n_segments, n_items, n_inserted, n_stored,
+       n_items - n_inserted - n_stored AS n_repeats
+FROM cn LEFT JOIN sg ON cn.title_key = sg.title_key AND cn.episode = sg.episode
+"""
+
+
 def crawl_episode_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawled title and episode: segments, items, inserts, stored keys, repeats."""
     batch = I.crawl_batch(tables.pages(spark, data_dir), tables.segments(spark, data_dir))

@@ -48,6 +48,7 @@ CASES = [
     (ingest.parse_segments, ingest.PARSE_SEGMENTS_SQL),
     (ingest.segment_rejects, ingest.SEGMENT_REJECTS_SQL),
     (ingest.write_comments, ingest.WRITE_COMMENTS_SQL),
+    (ingest.crawl_episode_report, ingest.CRAWL_EPISODE_REPORT_SQL),
     (sentiment.index_labels, sentiment.INDEX_LABELS_SQL),
     (sentiment.char_vocabulary, sentiment.CHAR_VOCABULARY_SQL),
     (sentiment.decode_sequences, sentiment.DECODE_SEQUENCES_SQL),
