@@ -44,6 +44,19 @@ SELECT token, CAST(row_number() OVER (ORDER BY token) AS INTEGER) AS token_id FR
 """
 
 
+ENCODE_SEQUENCES_SQL = r"""
+WITH c AS (SELECT DISTINCT unnest(regexp_extract_all(evaluation, '(?s).')) AS token
+           FROM rated_texts WHERE evaluation IS NOT NULL),
+v AS (SELECT token, CAST(row_number() OVER (ORDER BY token) AS INTEGER) AS token_id FROM c),
+t AS (SELECT id, regexp_extract_all(evaluation, '(?s).') AS chars FROM rated_texts WHERE evaluation IS NOT NULL),
+x AS (SELECT id, unnest(chars) AS token, unnest(generate_series(1, len(chars))) AS pos FROM t),
+s AS (SELECT x.id, list(v.token_id ORDER BY x.pos) AS ids FROM x JOIN v ON x.token = v.token GROUP BY x.id),
+k AS (SELECT t.id, coalesce(s.ids, []::INTEGER[]) AS ids FROM t LEFT JOIN s ON t.id = s.id),
+l AS (SELECT id, CASE WHEN len(ids) > 180 THEN ids[len(ids) - 179:] ELSE ids END AS ids FROM k)
+SELECT id, list_concat(ids, list_transform(range(180 - len(ids)), lambda z: 0)::INTEGER[]) AS ids FROM l
+"""
+
+
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label ids from 0 in order of first appearance in the labelled texts."""
     return FE.index_labels(tables.labeled(spark, data_dir))

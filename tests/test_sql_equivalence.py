@@ -52,6 +52,7 @@ CASES = [
     (sentiment.index_labels, sentiment.INDEX_LABELS_SQL),
     (sentiment.char_vocabulary, sentiment.CHAR_VOCABULARY_SQL),
     (sentiment.decode_sequences, sentiment.DECODE_SEQUENCES_SQL),
+    (sentiment.encode_sequences, sentiment.ENCODE_SEQUENCES_SQL),
     (sentiment.train_test_split, sentiment.TRAIN_TEST_SPLIT_SQL),
     (streams.stream_episode_counts, streams.STREAM_EPISODE_COUNTS_SQL),
     (streams.stream_hourly_activity, streams.STREAM_HOURLY_ACTIVITY_SQL),
