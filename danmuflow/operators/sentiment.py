@@ -133,25 +133,45 @@ def sentiment_ratio(comments: DataFrame, model: PipelineModel, by: Sequence[str]
     return shares(score_sentiment(comments, model, keep=by), groups, by)
 
 
-def top_comments(scored: DataFrame, by: Sequence[str] = ("title_key",), n: int = TOP_TEXTS) -> DataFrame:
-    """The ``n`` most frequent exact texts per group and sentiment, ties to the
-    text seen first (smallest id)."""
-    texts = scored.groupBy(*by, "sentiment", "content").agg(
+def text_counts(scored: DataFrame, by: Sequence[str] = ("title_key",)) -> DataFrame:
+    """``(by..., sentiment, content, n, _first)``: each exact text's count and
+    smallest id per group and class, the one aggregate reports are built from."""
+    return scored.groupBy(*by, "sentiment", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min("id").alias("_first"))
+
+
+def top_texts(texts: DataFrame, by: Sequence[str] = ("title_key",), n: int = TOP_TEXTS) -> DataFrame:
     ranked = top_n_per_group(texts, [*by, "sentiment"], [F.desc("n"), F.asc("_first")], n)
     return ranked.select(*by, "sentiment", F.col("rank").cast("int"), "content", "n")
 
 
+def top_comments(scored: DataFrame, by: Sequence[str] = ("title_key",), n: int = TOP_TEXTS) -> DataFrame:
+    """The ``n`` most frequent exact texts per group and sentiment, ties to the
+    text seen first (smallest id)."""
+    return top_texts(text_counts(scored, by), by, n)
+
+
 def sentiment_report(comments: DataFrame, model: PipelineModel, by: Sequence[str] = ("title_key",),
                      episode=None) -> DataFrame:
     """One row per group: the two shares and the top texts of each class in rank
-    order; ``episode`` optionally restricts the rows to one episode."""
+    order; ``episode`` optionally restricts the rows to one episode.
+
+    Comments are scored once: the per-text counts feed both the shares and the
+    ranking.
+    """
     if episode is not None and not (isinstance(episode, str) and episode.lower() == "all"):
         comments = comments.where(F.col("episode") == F.lit(int(episode)))
-    scored = score_sentiment(comments, model, keep=by)
+    texts = text_counts(score_sentiment(comments, model, keep=by), by)
+    per_class = texts.groupBy(*by).agg(F.sum("n").alias("n_scored"),
+                                       F.sum(F.when(F.col("sentiment") == "positive", F.col("n"))
+                                             .otherwise(0)).alias("_pos"))
     groups = comments.select(*by).distinct()
-    ratio = shares(scored, groups, by)
-    top = top_comments(scored, by)
+    ratio = groups.join(per_class, list(by), "left").select(
+        *by,
+        F.coalesce(F.try_divide(F.col("_pos"), F.col("n_scored")), F.lit(0.0)).cast("double").alias("positive"),
+        F.coalesce(F.try_divide(F.col("n_scored") - F.col("_pos"), F.col("n_scored")), F.lit(0.0)).cast("double")
+        .alias("negative"))
+    top = top_texts(texts, by)
     lists = top.groupBy(*by).agg(
         F.array_sort(F.collect_list(F.when(F.col("sentiment") == "positive", F.struct("rank", "content"))))
         .alias("_p"),
