@@ -117,3 +117,28 @@ def test_approx_bounds(spark):
             pos = max(1, math.ceil(qv * n))
             positions = [i + 1 for i, v in enumerate(offs) if v == val]
             assert positions and min(abs(p - pos) for p in positions) <= max(0.01 * n, 1)
+
+
+ALPHABET = "好看好家伙哈a Ab1　\t😀️!"
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_segmenter_matches_naive_scan_on_random_texts(seed):
+    import random
+    rng = random.Random(seed)
+    words = {"好看", "好", "家伙", "好家伙", "哈哈", "a b", "Ab", "😀"}
+    index = build_index(words)
+    for _ in range(500):
+        text = "".join(rng.choice(ALPHABET) for _ in range(rng.randint(0, 20)))
+        assert segment(text, index) == naive_tokens(text, words)
+
+
+def test_title_key_rule_on_random_titles(spark):
+    import random
+    rng = random.Random(11)
+    pool = "星河 回响第2季!：·-_ＡbＣ٣½😀　 é"
+    titles = ["".join(rng.choice(pool) for _ in range(rng.randint(0, 12))) for _ in range(300)]
+    df = spark.createDataFrame(list(enumerate(titles)), "id long, title string")
+    from danmuflow.operators.catalog import title_keys
+    got = {r.id: r.title_key for r in title_keys(df).collect()}
+    assert got == {i: brute.title_key(t) for i, t in enumerate(titles)}
