@@ -96,3 +96,19 @@ def test_top_k_limits_before_shuffle(spark, data_dir):
     df = P.peak_playback_minutes(spark, data_dir)
     df.collect()
     assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def final_plan(df):
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.split("== Initial Plan ==")[0]
+
+
+def test_payloads_parsed_once_per_row(spark, data_dir):
+    from danmuflow.plans import ingest as P
+    assert final_plan(P.parse_segments(spark, data_dir)).count("parseJson") == 1
+
+
+def test_texts_segmented_once_per_row(spark, data_dir):
+    from danmuflow.plans import text as P
+    assert final_plan(P.top_words(spark, data_dir)).count("ArrowEvalPython") == 1
