@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from danmuflow.functions.partitioning import spread
 from danmuflow.functions.ranking import top_n_per_group
 from danmuflow.operators.features import train_test_split
+from danmuflow.session import work_dir
 
 MAX_CHARS = 180
 POSITIVE = "positive"
@@ -156,12 +157,14 @@ def sentiment_report(comments: DataFrame, model: PipelineModel, by: Sequence[str
     """One row per group: the two shares and the top texts of each class in rank
     order; ``episode`` optionally restricts the rows to one episode.
 
-    Comments are scored once: the per-text counts feed both the shares and the
-    ranking.
+    Comments are scored once: the per-text counts (one row per distinct text of
+    a group and class) are checkpointed to the work folder and feed both the
+    shares and the ranking.
     """
     if episode is not None and not (isinstance(episode, str) and episode.lower() == "all"):
         comments = comments.where(F.col("episode") == F.lit(int(episode)))
-    texts = text_counts(score_sentiment(comments, model, keep=by), by)
+    work_dir(comments.sparkSession)
+    texts = text_counts(score_sentiment(comments, model, keep=by), by).checkpoint(eager=True)
     per_class = texts.groupBy(*by).agg(F.sum("n").alias("n_scored"),
                                        F.sum(F.when(F.col("sentiment") == "positive", F.col("n"))
                                              .otherwise(0)).alias("_pos"))
