@@ -112,3 +112,12 @@ def test_payloads_parsed_once_per_row(spark, data_dir):
 def test_texts_segmented_once_per_row(spark, data_dir):
     from danmuflow.plans import text as P
     assert final_plan(P.top_words(spark, data_dir)).count("ArrowEvalPython") == 1
+
+
+def test_report_filters(rows):
+    hours = A.hourly_distribution(rows, episode=1).collect()
+    assert len(hours) == 24 and sum(r.n_comments for r in hours) == 3
+    days = A.weekday_distribution(rows, start_date="2024-01-07", end_date="2024-01-08").collect()
+    assert sum(r.n_comments for r in days) == 4
+    hist = A.playback_histogram(rows, episode=2).collect()
+    assert len(hist) == 30 and sum(r.n_comments for r in hist) == 1
