@@ -109,55 +109,104 @@ def probability_jaccard(a: dict[int, int], b: dict[int, int]) -> float:
     return float((1 / (from_here[cut] / x[both] + before[cut] / y[both])).sum())
 
 
+def _weighted_sets(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each text's distinct runs, in order, and their weights."""
+    out = []
+    for _, data, offsets in byte_chunks(column):
+        words = Words(data, offsets)
+        text, run, weight = shingles(words)
+        cuts = np.searchsorted(text, np.arange(len(words.counts) + 1))
+        out += [(run[a:b], weight[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+    return out
+
+
+def _alike(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    return probability_jaccard(*(dict(zip(run.tolist(), weight.tolist())) for run, weight in (a, b)))
+
+
 def _similar(threshold: float):
     """Keeps the pairs whose texts are similar enough."""
 
-    def sets(column: pa.Array) -> list[dict[int, int]]:
-        out: list[dict[int, int]] = []
-        for _, data, offsets in byte_chunks(column):
-            words = Words(data, offsets)
-            text, run, weight = shingles(words)
-            cuts = np.searchsorted(text, np.arange(len(words.counts) + 1))
-            run, weight = run.tolist(), weight.tolist()
-            out += [dict(zip(run[a:b], weight[a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
-        return out
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for first in range(0, whole.num_rows, 256):
                 batch = whole.slice(first, 256)
-                keep = [probability_jaccard(a, b) >= threshold for a, b in zip(sets(batch["text"]), sets(batch["other"]))]
+                pairs = zip(_weighted_sets(batch["text"]), _weighted_sets(batch["other"]))
+                keep = [_alike(a, b) >= threshold for a, b in pairs]
                 yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(id, text)`` of at least the documents in ``ids``, without shuffling the whole corpus."""
+    keys = ids.toDF("id").withColumn("_hash", F.xxhash64("id"))
+    texts = docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("doc_id").alias("_hash"))
+    return flag_members(texts, keys, "_hash", "_any").where("_any").select("id", "text")
+
+
 def _links(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``(u, v)`` whose texts are similar, compared in full."""
     pairs = stored(pairs, "pairs")
-    texts = docs.select(F.col("doc_id").alias("u"), "text", F.xxhash64("doc_id").alias("_hash"))
-    ids = pairs.select("u").union(pairs.select("v")).withColumn("_hash", F.xxhash64("u"))
-    texts = flag_members(texts, ids, "_hash", "_any").where("_any").select("u", "text")
-    return stored(pairs.join(texts, "u").join(texts.toDF("v", "other"), "v").select("u", "v", "text", "other")
-                  .mapInArrow(_similar(threshold), "u bigint, v bigint"), "links")
-
-
-def _candidates(least: int):
-    """Pairs of one block whose classes differ and whose signatures agree in ``least`` registers."""
+    texts = _texts_of(docs, pairs.select("u").union(pairs.select("v")))
+    return stored(pairs.join(texts.toDF("u", "text"), "u").join(texts.toDF("v", "other"), "v")
+                  .select("u", "v", "text", "other").mapInArrow(_similar(threshold), "u bigint, v bigint"), "links")
+
+
+def _common(sets: list[tuple[np.ndarray, np.ndarray]], x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How many distinct runs the texts ``x[i]`` and ``y[i]`` share; ``x`` is in order."""
+    starts = np.cumsum([0] + [len(run) for run, _ in sets[:-1]])
+    _, column = np.unique(np.concatenate([run for run, _ in sets]), return_inverse=True)
+    held = np.zeros(column.max() + 1, np.int32)
+    total = np.zeros(len(x), np.int64)
+    for text in np.unique(x):
+        a, b = np.searchsorted(x, [text, text + 1])
+        own = column[starts[text]:starts[text] + len(sets[text][0])]
+        held[own] = 1
+        total[a:b] = np.add.reduceat(held[column], starts)[y[a:b]]
+        held[own] = 0
+    return total
+
+
+def _other_links(threshold: float):
+    """Similar pairs of one block whose texts are in different classes so far.
+
+    Signatures rule out most pairs; the others are compared exactly, all at once where no run
+    repeats in either text and one by one elsewhere.
+    """
+    spread = (REGISTERS * threshold * (1 - threshold)) ** 0.5
+    least = int(REGISTERS * threshold - 4 * spread)
 
     def run(table: pa.Table) -> pa.Table:
-        ids, classes = table["id"].to_numpy(), table["component"].to_numpy()
-        side = table["side"].to_numpy()
+        ids, classes, side = (table[c].to_numpy() for c in ("id", "component", "side"))
         prints = np.frombuffer(b"".join(table["prints"].to_pylist()), np.uint16).reshape(len(ids), REGISTERS)
-        left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-        pairs = []
+        left, right, band = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0), table["band"][0].as_py()
+        found = [np.zeros((2, 0), np.int64)]
         for first in range(0, len(left), 32):
             part = left[first:first + 32]
-            agree = (prints[part, None, :] == prints[None, right, :]).sum(2) >= least
-            a, b = np.nonzero(agree & (classes[part, None] != classes[None, right]))
-            pairs.append(np.stack([ids[part[a]], ids[right[b]]]))
-        u, v = np.concatenate(pairs, 1) if pairs else np.zeros((2, 0), np.int64)
-        return pa.table([np.maximum(u, v), np.minimum(u, v)], ["u", "v"])
+            agree = np.zeros((len(part), len(right)), np.uint8)
+            earlier = np.zeros(agree.shape, bool)  # pairs that an earlier band's bucket holds too
+            for k in range(BANDS):
+                same = np.zeros_like(agree)
+                for r in range(k * ROWS, k * ROWS + ROWS):
+                    same += prints[part, None, r] == prints[None, right, r]
+                agree += same
+                if k < band:
+                    earlier |= same == ROWS
+            a, b = np.nonzero((agree >= least) & ~earlier & (classes[part, None] != classes[None, right]))
+            found.append(np.stack([part[a], right[b]]))
+        a, b = np.concatenate(found, 1)
+        if len(a):
+            used = np.unique(np.concatenate([a, b]))
+            sets = _weighted_sets(table["text"].combine_chunks().take(pa.array(used)))
+            x, y = np.searchsorted(used, a), np.searchsorted(used, b)
+            size, plain = np.array([len(s[0]) for s in sets]), np.array([s[1].max(initial=1) == 1 for s in sets])
+            both = _common(sets, x, y)
+            keep = both / (size[x] + size[y] - both) >= threshold
+            for i in np.flatnonzero(~(plain[x] & plain[y])):
+                keep[i] = _alike(sets[x[i]], sets[y[i]]) >= threshold
+            a, b = a[keep], b[keep]
+        return pa.table([np.maximum(ids[a], ids[b]), np.minimum(ids[a], ids[b])], ["u", "v"])
 
     return run
 
@@ -189,10 +238,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
               .select("band", "value", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
                       F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "id", "component")
               .join(texts.select("id", "prints"), "id"))
-    # Five standard deviations below the expected agreement of two texts at the threshold.
-    least = int(REGISTERS * threshold - 5 * (REGISTERS * threshold * (1 - threshold)) ** 0.5)
-    others = (spread.groupBy("band", "value", "a", "b").applyInArrow(_candidates(least), "u bigint, v bigint").distinct())
-    more = _links(docs, others, threshold)
+    spread = stored(spread, "mixed-buckets")
+    spread = spread.join(_texts_of(docs, spread.select("id")).toDF("id", "text"), "id")
+    more = stored(spread.groupBy("band", "value", "a", "b")
+                  .applyInArrow(_other_links(threshold), "u bigint, v bigint").distinct(), "links")
     if not more.isEmpty():
         classes = stored(connected_components(links.union(more)), "classes")
     return (signed.select("doc_id", "copy").join(texts.select("copy", "id"), "copy", "left").join(classes, "id", "left")
