@@ -245,4 +245,4 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     if not more.isEmpty():
         classes = stored(connected_components(links.union(more)), "classes")
     return (signed.select("doc_id", "copy").join(texts.select("copy", "id"), "copy", "left").join(classes, "id", "left")
-            .select("doc_id", F.coalesce("component", "id", "doc_id").alias("class_id")))
+            .select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "id", "doc_id")).alias("class_id")))

@@ -155,7 +155,9 @@ def _learn(label: np.ndarray, plain: tuple, swapped: tuple, epochs: int, l2: flo
     steps = 0
     for _ in range(epochs):
         order = rng.permutation(len(label))
-        for batch in np.array_split(order, max(1, len(order) // 500)):
+        for batch in np.array_split(order, max(16, len(order) // 500)):
+            if not len(batch):
+                continue
             steps += 1
             own = [part(plain, i) for i in batch]
             at = np.repeat(np.arange(len(batch)), [len(x[0]) for x in own])

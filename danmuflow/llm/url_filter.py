@@ -36,9 +36,12 @@ def with_parts(pages: DataFrame) -> DataFrame:
 def _grams(name: str, tag: str) -> Column:
     """The n-grams of one part, marked with the part and its ends."""
     framed = F.concat(F.lit("^"), F.lower(name), F.lit("$"))
-    of = [F.transform(F.sequence(F.lit(1), F.greatest(F.length(framed) - n + 1, F.lit(1))),
-                      lambda i, n=n: F.concat(F.lit(tag), F.substring(framed, i, F.lit(n)))) for n in SIZES]
-    return F.concat(*of)
+
+    def of(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(framed) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.concat(F.lit(tag), F.substring(framed, i, F.lit(n))))
+
+    return F.concat(*[of(n) for n in SIZES])
 
 
 def _features(pages: DataFrame) -> DataFrame:
