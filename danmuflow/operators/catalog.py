@@ -3,7 +3,7 @@ line up with stored comments."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from danmuflow.functions.keys import title_key
@@ -35,13 +35,18 @@ def search_titles(catalog: DataFrame, keyword: str, type_: str | None = None) ->
     return out.select("id", "title", "type")
 
 
+def _folded(text: Column) -> Column:
+    """Lower case letter by letter: a final sigma is the same letter as any other."""
+    return F.translate(F.lower(text), "ς", "σ")
+
+
 def search_titles_like(catalog: DataFrame, keyword: str, type_: str | None = None) -> DataFrame:
     """Title search with ``keyword`` as a wildcard pattern (``%`` any run, ``_`` one
     character, no escapes), matched anywhere in the title, ignoring letter case."""
     kw = _require_keyword(keyword)
     # Spark's LIKE escapes with a backslash; double it so a backslash stays literal.
-    pattern = "%" + kw.lower().replace("\\", "\\\\") + "%"
-    out = catalog.where(F.lower("title").like(pattern))
+    pattern = "%" + kw.lower().replace("ς", "σ").replace("\\", "\\\\") + "%"
+    out = catalog.where(_folded(F.col("title")).like(pattern))
     if type_ is not None:
         out = out.where(F.col("type") == F.lit(type_))
     return out.select("id", "title", "type")

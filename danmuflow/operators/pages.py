@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from danmuflow.functions.keys import title_key
 
-# A script element: an opening tag (any case, any attributes) up to the next
-# closing tag.
-SCRIPT_PATTERN = r"(?is)<script\b[^>]*>(.*?)</script\s*>"
+# A script element: an opening tag (any case, any attributes, whose quoted values may
+# hold ">") up to the next closing tag.
+SCRIPT_PATTERN = r"""(?is)<script\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>(.*?)</script\s*>"""
 # Double-quoted src values of image tags.
 IMG_SRC_PATTERN = r"""(?is)<img\b[^>]*?\ssrc="([^"]*)\""""
-# Leading and trailing white space of a script body.
-EDGE_SPACE = r"^\s+|\s+$"
+# Leading and trailing white space of a script body, full-width and no-break spaces included.
+EDGE_SPACE = r"(?U)^\s+|\s+$"
 # The show title: key, colon right after it, optional space, non-empty value.
 TITLE_PATTERN = r'"title":\s*"([^"]+)"'
 # The episode id array: key, colon right after it, array up to the first closing

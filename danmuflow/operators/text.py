@@ -20,10 +20,8 @@ from danmuflow.functions.partitioning import spread
 from danmuflow.functions.ranking import top_n_per_group
 from danmuflow.functions.segmenter import build_index, segment
 from danmuflow.session import work_dir
+from danmuflow.sources.tables import content_mark
 
-# A lexicon is broadcast to every executor; beyond this many words the job stops
-# instead of shipping an unbounded table.
-MAX_LEXICON_WORDS = 5_000_000
 WORD_START = r"^[\p{L}\p{N}_]"
 MAX_BROADCAST_CANDIDATES = 2_000_000
 
@@ -32,13 +30,13 @@ _INDEXES: dict = {}
 
 
 def lexicon_index(lexicon: DataFrame):
-    """Broadcast handle of the lexicon's segmentation index, after a size check.
+    """Broadcast handle of the lexicon's segmentation index.
 
-    The handle is reused for the same lexicon plan within one application, so
+    The handle is reused within one application while the words stay the same, so
     several reports over one lexicon ship it to the executors once.
     """
     spark = lexicon.sparkSession
-    key = (spark.sparkContext.applicationId, lexicon.semanticHash())
+    key = (spark.sparkContext.applicationId, *content_mark(lexicon.select("word")))
     if key not in _INDEXES:
         _INDEXES[key] = _build_index(lexicon)
     return _INDEXES[key]
@@ -46,9 +44,6 @@ def lexicon_index(lexicon: DataFrame):
 
 def _build_index(lexicon: DataFrame):
     words = lexicon.select("word").where(F.col("word").isNotNull()).distinct()
-    n = words.count()
-    if n > MAX_LEXICON_WORDS:
-        raise ValueError(f"lexicon has {n} words; the limit for broadcasting is {MAX_LEXICON_WORDS}")
     index = build_index(r[0] for r in words.toLocalIterator())
     return lexicon.sparkSession.sparkContext.broadcast(index)
 
@@ -85,14 +80,9 @@ def stop_words(lexicon: DataFrame) -> DataFrame:
 
 def filter_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Drops lexicon stop words and tokens whose first character is not a letter,
-    number or underscore. The stop list is part of the bounded lexicon, so it is
-    broadcast."""
+    number or underscore."""
     kept = tokens.where(F.col("token").rlike(WORD_START))
-    stop = stop_words(lexicon)
-    n = stop.count()
-    if n > MAX_LEXICON_WORDS:
-        raise ValueError(f"stop list has {n} words; the limit for broadcasting is {MAX_LEXICON_WORDS}")
-    return kept.join(F.broadcast(stop), "token", "left_anti").select(*tokens.columns)
+    return kept.join(stop_words(lexicon), "token", "left_anti").select(*tokens.columns)
 
 
 def word_counts(tokens: DataFrame, by: Sequence[str], min_len: int = 2) -> DataFrame:

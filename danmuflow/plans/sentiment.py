@@ -1,8 +1,8 @@
 """Sentiment jobs: character features, the classifier fitted on the labelled
 texts, scoring of stored comments and the per-title reports.
 
-The classifier is fitted once per session and data folder, saved below the work
-folder and loaded back, so every scoring job uses a model read from storage
+The classifier is fitted once per session and content of the labelled texts, saved below
+the work folder and loaded back, so every scoring job uses a model read from storage
 rather than one held only in memory.
 """
 
@@ -18,12 +18,12 @@ from danmuflow.operators import sentiment as M
 from danmuflow.session import run_dir
 from danmuflow.sources import tables
 
-_MODELS: dict[tuple[str, str], tuple[PipelineModel, str]] = {}
+_MODELS: dict[tuple, tuple[PipelineModel, str]] = {}
 
 
 def fitted_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The classifier fitted on the training split of the labelled texts."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, *tables.content_mark(tables.labeled(spark, data_dir)))
     if key not in _MODELS:
         model, _ = M.fit_and_predict(tables.labeled(spark, data_dir))
         path = f"{run_dir(spark, 'model')}/model"

@@ -22,6 +22,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def content_mark(table: DataFrame) -> tuple:
+    """Row count and a checksum of all values: a changed table gets another mark."""
+    return tuple(table.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first())
+
+
 def comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "danmu")
 
