@@ -153,26 +153,72 @@ def _links(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
                   .select("u", "v", "text", "other").mapInArrow(_similar(threshold), "u bigint, v bigint"), "links")
 
 
-def _common(sets: list[tuple[np.ndarray, np.ndarray]], x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """How many distinct runs the texts ``x[i]`` and ``y[i]`` share; ``x`` is in order."""
-    starts = np.cumsum([0] + [len(run) for run, _ in sets[:-1]])
-    _, column = np.unique(np.concatenate([run for run, _ in sets]), return_inverse=True)
-    held = np.zeros(column.max() + 1, np.int32)
-    total = np.zeros(len(x), np.int64)
-    for text in np.unique(x):
-        a, b = np.searchsorted(x, [text, text + 1])
-        own = column[starts[text]:starts[text] + len(sets[text][0])]
-        held[own] = 1
-        total[a:b] = np.add.reduceat(held[column], starts)[y[a:b]]
-        held[own] = 0
-    return total
+class WeightedSets:
+    """Weighted sets that are compared one with many, exactly.
+
+    The similarity of two sets depends only on how many runs have each pair of weights, so these
+    are counted, and few weights make few counts.
+    """
+
+    CELLS = 1 << 21  # counts held at once
+
+    def __init__(self, sets: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        self.sizes = np.array([len(run) for run, _ in sets], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        names, self.run = np.unique(np.concatenate([run for run, _ in sets]), return_inverse=True)
+        self.weights, self.level = np.unique(np.concatenate([weight for _, weight in sets]), return_inverse=True)
+        self.held = np.zeros(len(names), np.int64)
+
+    def similarities(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Probability Jaccard similarity of set ``one`` with each of ``others``."""
+        own = slice(self.starts[one], self.starts[one] + self.sizes[one])
+        levels, place = np.unique(self.level[own], return_inverse=True)
+        width = len(self.weights) + 1
+        x = np.repeat(np.concatenate([[0.0], self.weights[levels]]), width)
+        y = np.tile(np.concatenate([[0.0], self.weights]), len(levels) + 1)
+        order = np.argsort(x / np.maximum(y, 1e-300), kind="stable")
+        x, y = x[order], y[order]
+        both = (x > 0) & (y > 0)
+        self.held[self.run[own]] = place + 1
+        step, out = max(1, self.CELLS // len(order)), [np.zeros(0)]
+        for first in range(0, len(others), step):
+            part = others[first:first + step]
+            size = self.sizes[part]
+            entry = np.arange(size.sum()) + np.repeat(self.starts[part] - np.cumsum(size) + size, size)
+            cell = self.held[self.run[entry]] * width + self.level[entry] + 1
+            cell += np.repeat(np.arange(len(part)) * len(order), size)
+            count = np.bincount(cell, minlength=len(part) * len(order)).reshape(len(part), -1, width)
+            count[:, 1:, 0] = np.bincount(place) - count[:, 1:].sum(2)  # runs of ``one`` alone
+            count = count.reshape(len(part), -1)[:, order]
+            from_here = np.cumsum((count * x)[:, ::-1], 1)[:, ::-1][:, both]
+            before = (np.cumsum(count * y, 1) - count * y)[:, both]
+            out.append((count[:, both] / (from_here / x[both] + before / y[both])).sum(1))
+        self.held[self.run[own]] = 0
+        return np.concatenate(out)
+
+
+def _joining_pairs(sets: WeightedSets, x: np.ndarray, y: np.ndarray, classes: np.ndarray,
+                   threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Those similar pairs ``(x[i], y[i])`` that join two classes; ``x`` is in order.
+
+    Pairs whose classes an earlier pair has joined need no comparison.
+    """
+    classes, found = classes.copy(), [np.zeros((2, 0), np.int64)]
+    ones, cuts = np.unique(x, return_index=True)
+    for one, others in zip(ones, np.split(y, cuts[1:])):
+        others = others[classes[others] != classes[one]]
+        if len(others):
+            near = others[sets.similarities(one, others) >= threshold]
+            joined, first = np.unique(classes[near], return_index=True)
+            found.append(np.stack([np.full(len(first), one), near[first]]))
+            classes[np.isin(classes, joined)] = classes[one]
+    return tuple(np.concatenate(found, 1))
 
 
 def _other_links(threshold: float):
-    """Similar pairs of one block whose texts are in different classes so far.
+    """Similar pairs that join the classes of one block.
 
-    Signatures rule out most pairs; the others are compared exactly, all at once where no run
-    repeats in either text and one by one elsewhere.
+    Signatures rule out most pairs; the others are compared exactly.
     """
     spread = (REGISTERS * threshold * (1 - threshold)) ** 0.5
     least = int(REGISTERS * threshold - 4 * spread)
@@ -193,19 +239,16 @@ def _other_links(threshold: float):
                 agree += same
                 if k < band:
                     earlier |= same == ROWS
-            a, b = np.nonzero((agree >= least) & ~earlier & (classes[part, None] != classes[None, right]))
+            once = (part[:, None] < right) | (side[part, None] != 0)
+            a, b = np.nonzero((agree >= least) & once & ~earlier & (classes[part, None] != classes[None, right]))
             found.append(np.stack([part[a], right[b]]))
         a, b = np.concatenate(found, 1)
         if len(a):
             used = np.unique(np.concatenate([a, b]))
             sets = _weighted_sets(table["text"].combine_chunks().take(pa.array(used)))
-            x, y = np.searchsorted(used, a), np.searchsorted(used, b)
-            size, plain = np.array([len(s[0]) for s in sets]), np.array([s[1].max(initial=1) == 1 for s in sets])
-            both = _common(sets, x, y)
-            keep = both / (size[x] + size[y] - both) >= threshold
-            for i in np.flatnonzero(~(plain[x] & plain[y])):
-                keep[i] = _alike(sets[x[i]], sets[y[i]]) >= threshold
-            a, b = a[keep], b[keep]
+            a, b = _joining_pairs(WeightedSets(sets), np.searchsorted(used, a), np.searchsorted(used, b),
+                                  classes[used], threshold)
+            a, b = used[a], used[b]
         return pa.table([np.maximum(ids[a], ids[b]), np.minimum(ids[a], ids[b])], ["u", "v"])
 
     return run

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from danmuflow.llm.bpe import Encoder, encode_texts
 from danmuflow.llm.chat_format import canonical_turns, format_turns, read_learned, read_turns
 from danmuflow.llm.contamination import find_contamination
 from danmuflow.llm.kd_shards import kd_shards
-from danmuflow.llm.near_duplicates import near_duplicate_classes, probability_jaccard
+from danmuflow.llm.near_duplicates import WeightedSets, near_duplicate_classes, probability_jaccard
 from danmuflow.llm.nearest import nearest_neighbours
 from danmuflow.llm.repeated_passages import remove_repeats
 from danmuflow.llm.secret_scan import find_secrets, redact
@@ -64,6 +65,40 @@ def test_probability_jaccard_follows_its_definition():
     assert probability_jaccard({1: 2, 2: 2, 3: 2}, {2: 7, 3: 7, 4: 7}) == pytest.approx(0.5)
 
 
+def test_one_with_many_similarities_equal_those_of_pairs():
+    rng = np.random.default_rng(4)
+    for most in (1, 5, 40):
+        sets = []
+        for size in rng.integers(1, 50, 30):
+            sets.append((np.sort(rng.choice(60, size, replace=False)), rng.integers(1, most + 1, size)))
+        plain = [dict(zip(run.tolist(), weight.tolist())) for run, weight in sets]
+        many = WeightedSets(sets)
+        for one in range(30):
+            assert many.similarities(one, np.arange(30)) == pytest.approx([probability_jaccard(plain[one], p) for p in plain])
+
+
+def test_group_around_the_threshold_matches_all_pairs(spark):
+    # Copies of one text with a few words changed: some pairs reach 0.8, others just miss it.
+    base, rng, rows = words(6, 120) + ["again"] * 8, random.Random(6), []
+    for i in range(80):
+        text = list(base)
+        for at in rng.sample(range(110), rng.randint(1, 4)):
+            text[at] = f"neu{i}x{at}"
+        rows.append((i, " ".join(text), 0))
+    sets = []
+    for _, text, _ in rows:
+        split = text.split()
+        sets.append(dict(Counter(tuple(split[k:k + 5]) for k in range(len(split) - 4))))
+    expected = list(range(80))
+    for i in range(80):
+        for j in range(i):
+            if probability_jaccard(sets[i], sets[j]) >= 0.8 and expected[i] != expected[j]:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if c == high else c for c in expected]
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == dict(enumerate(expected)) and 1 < len(set(expected)) < 80
+
+
 def test_toxicity_holds_on_unseen_labels_and_ignores_group_names(spark, data_dir):
     # Made-up sentences: the only toxic word is "scum".
     rng, rows, labels = random.Random(5), [], []
