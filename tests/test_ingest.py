@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from danmuflow.operators import pages as P
 from danmuflow.operators import segments as S
@@ -237,3 +238,28 @@ def test_title_key_collisions_on_tables(spark, name):
     exp = {k: sorted(v) for k, v in by_key.items() if len(v) > 1}
     got = {r.title_key: list(r.titles) for r in J.title_key_collisions(spark, d).collect()}
     assert got == exp
+
+
+def test_payload_field_types_and_broken_json(spark):
+    # Made-up payloads; each expected value follows from the JSON type of the field.
+    good = '{"id":"7","time_offset":"12","create_time":5,"content":"a"}'
+    payloads = {
+        0: ('{"barrage_list":[{"id":7,"time_offset":12.0,"create_time":"1e3","content":666}]}', [(None, None, None, None)]),
+        1: ('{"barrage_list":[{"id":{"x":1},"time_offset":-3,"create_time":"+4","content":["a"]}]}', [(None, -3, 4, None)]),
+        2: ('{"barrage_list":[%s,1,null]}' % good, [("7", 12, 5, "a"), (None,) * 4, (None,) * 4]),
+        3: ('{"barrage_list":[%s]} tail' % good, "bad_json"),
+        4: ('{"barrage_list":[%s]}]' % good, "bad_json"),
+        5: ('{"barrage_list":[%s]},{}' % good, "bad_json"),
+        6: ('{"barrage_list":[{"id":"1","id":"7","time_offset":"12","create_time":5,"content":"a"}]}', [("7", 12, 5, "a")]),
+        7: ('{"barrage_list":[%s' % good, "bad_json"),
+        8: ('{"barrage_list":{"id":"7"}}', "no_list"), 9: ("[1]", "no_list"), 10: ("", "bad_json"), 11: (None, "no_payload"),
+        12: ('{"barrage_list":[]}', []),
+    }
+    df = spark.createDataFrame([("v", k, p) for k, (p, _) in payloads.items()],
+                               "video_id string, segment_no int, payload string").withColumn("fetched_at", F.current_timestamp())
+    got = {k: [] for k in payloads}
+    for r in S.parse_segments(df).orderBy("segment_no", "item_pos").collect():
+        got[r.segment_no].append((r.item_id, r.time_offset, r.create_time, r.content))
+    assert got == {k: want if isinstance(want, list) else [] for k, (_, want) in payloads.items()}
+    rejected = {r.segment_no: r.reason for r in S.segment_rejects(df).where("item_pos is null").collect()}
+    assert rejected == {k: want for k, (_, want) in payloads.items() if isinstance(want, str)}
