@@ -4,15 +4,15 @@ Segments arrive in any order and any number of micro-batches, yet the first-gap
 rule and the choice of fetch depend on every segment of a video. Each
 micro-batch therefore (1) stages its raw rows in a table partitioned by batch
 id, and (2) recomputes the inserted comments of every (title, episode) it
-touched from all rows staged so far, replacing those partitions of the output
-with dynamic partition overwrite. Groups it did not touch are left as they are.
-When every row has arrived, the output equals the batch ingest over the whole
-table.
+touched from all rows staged so far and writes them, with the list of touched
+groups, under its batch id. A group's comments are those of the last batch that
+touched it, also when that batch left it none. When every row has arrived, the
+output equals the batch ingest over the whole table.
 
 New ids come from a range reserved for the micro-batch (``2**32`` ids per
 batch above the store's largest id), so rows recomputed by a later batch never
 reuse an id still held by another group. A batch run again after a failure
-rewrites its staged partition and its groups with the same rows, so a restart
+rewrites its staged rows, its groups and their comments with the same rows, so a restart
 neither loses nor doubles rows.
 """
 
@@ -43,8 +43,8 @@ def _process(spark: SparkSession, video_map: DataFrame, store: DataFrame, base_i
         items = ST.keyed_batch(S.batch_items(staged), video_map)
         stored = store.join(touched, ["title_key", "episode"], "left_semi")
         new = ST.append_comments(items, stored, base_id + batch_id * IDS_PER_BATCH)
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("title_key", "episode").parquet(out_dir))
+        new.write.mode("overwrite").parquet(f"{out_dir}/comments/batch={batch_id}")
+        touched.write.mode("overwrite").parquet(f"{out_dir}/groups/batch={batch_id}")
     return process
 
 
@@ -67,5 +67,10 @@ def stream_append_segments(spark: SparkSession, source: str, video_map: DataFram
 
 
 def read_inserted(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = COMMENTS
-    return spark.read.schema(schema).parquet(out_dir).select(*[f.name for f in schema.fields])
+    """The comments inserted so far: those of each group's last batch."""
+    batch = T.StructField("batch", T.LongType())
+    group = [f for f in COMMENTS.fields if f.name in ("title_key", "episode")]
+    last = (spark.read.schema(T.StructType([*group, batch])).parquet(f"{out_dir}/groups")
+            .groupBy("title_key", "episode").agg(F.max("batch").alias("batch")))
+    return (spark.read.schema(T.StructType([*COMMENTS.fields, batch])).parquet(f"{out_dir}/comments")
+            .join(last, ["title_key", "episode", "batch"], "left_semi").select(*COMMENTS.names))

@@ -263,3 +263,10 @@ def test_payload_field_types_and_broken_json(spark):
     assert got == {k: want if isinstance(want, list) else [] for k, (_, want) in payloads.items()}
     rejected = {r.segment_no: r.reason for r in S.segment_rejects(df).where("item_pos is null").collect()}
     assert rejected == {k: want for k, (_, want) in payloads.items() if isinstance(want, str)}
+
+
+def test_store_keeps_any_title_key(spark, tmp_path):
+    rows = [(1, "斗" * 200, 1, 0, 0, "a"), (2, "", 1, 0, 0, "b"), (3, "2024", 1, 0, 0, "c"), (4, "02024", 1, 0, 0, "d")]
+    df = spark.createDataFrame(rows, "id long, title_key string, episode int, time_offset long, create_time long, content string")
+    ST.write_partitioned(df, f"{tmp_path}/store")
+    assert sorted(map(tuple, ST.read_partitioned(spark, f"{tmp_path}/store").collect())) == rows

@@ -70,3 +70,29 @@ def test_segment_stream_resumes_with_new_files(spark, tmp_path):
     exp = sorted(brute.appended(d))
     assert sorted((r.title_key, r.episode, r.time_offset, r.create_time, r.content) for r in got) == exp
     assert len({r.id for r in got}) == len(got)
+
+
+def test_later_fetch_replaces_what_an_earlier_one_inserted(spark, tmp_path):
+    # Made-up payloads: the later fetch of each segment holds only what the store has.
+    payload = '{"barrage_list":[{"id":"1","time_offset":"%d","create_time":"5","content":"a"}]}'
+    keys = {"v": "long" * 100, "w": ""}
+    src = str(tmp_path / "src")
+
+    def fetched(name, at, offsets):
+        rows = [(v, 0, payload % offset) for v, offset in offsets.items()]
+        (spark.createDataFrame(rows, "video_id string, segment_no int, payload string")
+         .selectExpr("video_id", "segment_no", f"timestamp'{at}' as fetched_at", "payload")
+         .write.parquet(f"{src}/{name}"))
+
+    vmap = spark.createDataFrame([(v, k, 1) for v, k in keys.items()], "video_id string, title_key string, episode int")
+    store = spark.createDataFrame([(9, keys["v"], 1, 7, 5, "a")],
+                                  "id long, title_key string, episode int, time_offset long, create_time long, content string")
+    args = (f"{src}/*", vmap, store, f"{tmp_path}/ck", f"{tmp_path}/st", f"{tmp_path}/out")
+
+    def inserted():
+        return sorted((r.title_key, r.time_offset) for r in stream_ingest.stream_append_segments(spark, *args).collect())
+
+    fetched("a", "2024-01-01", {"v": 8, "w": 8})
+    assert inserted() == [("", 8), (keys["v"], 8)]
+    fetched("b", "2024-01-02", {"v": 7})
+    assert inserted() == [("", 8)]
