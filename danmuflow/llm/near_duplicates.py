@@ -34,6 +34,7 @@ SHINGLE, BANDS, ROWS = 5, 24, 5
 REGISTERS = BANDS * ROWS
 ARRIVALS = 1000  # first batch of arrivals per text: enough to reach all registers most of the time
 BLOCK = 1024
+ROUNDING = 1e-9  # how far below its true value a similarity, a sum of fractions, may come out at most
 
 
 def shingles(words: Words, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,6 +125,11 @@ def _alike(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -
     return probability_jaccard(*(dict(zip(run.tolist(), weight.tolist())) for run, weight in (a, b)))
 
 
+def reaches(similarity, threshold: float):
+    """Whether similarities are at the threshold or above, whichever way they were summed."""
+    return similarity >= threshold - ROUNDING
+
+
 def _similar(threshold: float):
     """Keeps the pairs whose texts are similar enough."""
 
@@ -132,7 +138,7 @@ def _similar(threshold: float):
             for first in range(0, whole.num_rows, 256):
                 batch = whole.slice(first, 256)
                 pairs = zip(_weighted_sets(batch["text"]), _weighted_sets(batch["other"]))
-                keep = [_alike(a, b) >= threshold for a, b in pairs]
+                keep = [reaches(_alike(a, b), threshold) for a, b in pairs]
                 yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
     return run
@@ -208,7 +214,7 @@ def _joining_pairs(sets: WeightedSets, x: np.ndarray, y: np.ndarray, classes: np
     for one, others in zip(ones, np.split(y, cuts[1:])):
         others = others[classes[others] != classes[one]]
         if len(others):
-            near = others[sets.similarities(one, others) >= threshold]
+            near = others[reaches(sets.similarities(one, others), threshold)]
             joined, first = np.unique(classes[near], return_index=True)
             found.append(np.stack([np.full(len(first), one), near[first]]))
             classes[np.isin(classes, joined)] = classes[one]

@@ -15,7 +15,7 @@ from danmuflow.llm.bpe import Encoder, encode_texts
 from danmuflow.llm.chat_format import canonical_turns, format_turns, read_learned, read_turns
 from danmuflow.llm.contamination import find_contamination
 from danmuflow.llm.kd_shards import kd_shards
-from danmuflow.llm.near_duplicates import WeightedSets, near_duplicate_classes, probability_jaccard
+from danmuflow.llm.near_duplicates import WeightedSets, near_duplicate_classes, probability_jaccard, reaches
 from danmuflow.llm.nearest import nearest_neighbours
 from danmuflow.llm.repeated_passages import remove_repeats
 from danmuflow.llm.secret_scan import find_secrets, redact
@@ -58,6 +58,17 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicate_classes(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_pairs_at_exactly_the_threshold_are_near_duplicates(spark):
+    base = [f"w{i}" for i in range(94)]
+    other = base[:30] + ["x"] + base[31:60] + ["y"] + base[61:]  # shares 80 of 100 runs
+    df = spark.createDataFrame([(1, " ".join(base), 0), (2, " ".join(other), 0)], DOCS)
+    assert {r.class_id for r in near_duplicate_classes(df).collect()} == {1}
+    for n in range(5, 1000, 5):
+        a, b = dict.fromkeys(range(n), 1), dict.fromkeys(range(n // 5, n), 1)
+        assert reaches(probability_jaccard(a, b), 0.8)
+        assert not reaches(probability_jaccard(a, dict.fromkeys(range(n // 5 + 1, n), 1)), 0.8)
+
+
 def test_probability_jaccard_follows_its_definition():
     a, b = {1: 3, 2: 1, 4: 2}, {1: 1, 2: 1, 3: 5}
     expected = sum(1 / sum(max(a.get(e, 0) / a[d], b.get(e, 0) / b[d]) for e in a | b) for d in a.keys() & b.keys())
