@@ -6,7 +6,8 @@ Other secrets are found as ``entropy`` spans: in every long unbroken string, a w
 slides over the runs of one character class and keeps the character counts up to date,
 so each step costs the same whatever the window's width. Windows whose Shannon entropy
 exceeds the class's threshold mark a secret, unless the string matches the allow-list of
-harmless strings or overlaps a span of known shape.
+harmless strings. What spans of known shape cover is left out of it; the rest is a secret of
+its own, unless the allow-list matches it, as with the label in front of a key.
 
 Positions count code points; ends are exclusive. Null and empty texts have no spans; a
 very long text is scanned whole, in time proportional to its length.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -72,12 +74,8 @@ def high_entropy(text: str, threshold: float, width: int = WINDOW) -> list[tuple
     return found
 
 
-def entropy_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int]]:
-    """Secret-like parts of one unbroken string."""
-    if allowed.fullmatch(text):
-        return []
-    spans = sorted((m.start() + a, m.start() + b) for shape, threshold in CLASSES
-                   for m in shape.finditer(text) for a, b in high_entropy(m[0], threshold))
+def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ordered ``spans`` with those that overlap or touch made one."""
     joined: list[tuple[int, int]] = []
     for a, b in spans:
         if joined and a <= joined[-1][1]:
@@ -87,6 +85,25 @@ def entropy_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int]]:
     return joined
 
 
+def _outside(start: int, end: int, known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of a span that none of the joined spans ``known`` covers."""
+    k = bisect_right(known, start, key=lambda span: span[1])
+    while k < len(known) and known[k][0] < end:
+        if start < known[k][0]:
+            yield start, known[k][0]
+        start, k = known[k][1], k + 1
+    if start < end:
+        yield start, end
+
+
+def entropy_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int]]:
+    """Secret-like parts of one unbroken string."""
+    if allowed.fullmatch(text):
+        return []
+    return _joined(sorted((m.start() + a, m.start() + b) for shape, threshold in CLASSES
+                          for m in shape.finditer(text) for a, b in high_entropy(m[0], threshold)))
+
+
 def _long_runs(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, size: int) -> dict[int, list[tuple[int, int]]]:
     """Runs of at least ``size`` bytes by text, relative to the text's start."""
     starts, ends = runs(data, offsets, table)
@@ -123,12 +140,12 @@ def find_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets",
                         own += [(m.start(), 1, m.end()) for m in ACCESS.finditer(value)
                                 if len(m[0]) >= MIN_ACCESS]
                     own += [(at(a), 2, at(b)) for a, b in hexes.get(row, ())]
-                    known = sorted(own)
+                    known = _joined(sorted((s, e) for s, _, e in own))
                     for a, b in strings.get(row, ()):
                         start = at(a)
                         for x, y in entropy_spans(raw[a:b].decode("ascii"), allow):
-                            if not any(s < start + y and start + x < e for s, _, e in known):
-                                own.append((start + x, 3, start + y))
+                            own += [(s, 3, e) for s, e in _outside(start + x, start + y, known)
+                                    if (s, e) == (start + x, start + y) or not allow.fullmatch(value, s, e)]
                     found.append([{"kind": KINDS[k], "start": s, "end": e} for s, k, e in sorted(own)])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),

@@ -215,6 +215,15 @@ def test_secrets(spark):
     assert got[4] == ([("entropy", 7, 31)], "é sent [SECRET] now")
 
 
+def test_secrets_that_touch_a_known_one_are_redacted_too(spark):
+    # Made-up credentials.
+    access, key, digest = "AKIA" + "Q7RT" * 4, "wJa7rXUtnFEMIK7MDkNGbPxRfiCYzE4MPLvK3qTs", "0f3a9b5c7d1e" * 2
+    texts = [f"id {access}{joint}{key} end" for joint in "/=-_+"] + [f"{digest}-{key}", f"commit/{digest}"]
+    df = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS)
+    got = [r[0] for r in find_secrets(df).orderBy("doc_id").select(redact("text", "secrets")).collect()]
+    assert got == ["id [SECRET][SECRET] end"] * 5 + ["[SECRET][SECRET]", "commit/[SECRET]"]
+
+
 def test_long_running_jobs_cover_every_document(spark, small_dir):
     n = queries.read_corpus_table(spark, small_dir, "documents").count()
     for job in (queries.document_toxicity, queries.document_shards, queries.document_secrets, queries.document_tokens):
