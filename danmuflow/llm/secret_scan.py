@@ -40,9 +40,11 @@ CLASSES = (
     (re.compile(r"[0-9a-fA-F]{20,}"), 3.0),
     (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.7),
 )
+# A word of ordinary length in one letter case or capitalised, or several written as one in camel case.
+WORD = r"(?:[A-Z]{1,16}|[A-Z]?[a-z]{1,16}(?:[A-Z][a-z]{2,15})*)"
 # Harmless strings: words joined by separators (also with a trailing number), UUIDs, dates and numbers.
 ALLOWED = (
-    r"[/_=+-]*[A-Za-z]+(?:[/_=+-]+[A-Za-z]+)*(?:[/_=+-]*[0-9]{1,6})?[/_=+-]*",
+    rf"[/_=+-]*{WORD}(?:[/_=+-]+{WORD})*(?:[/_=+-]*[0-9]{{1,6}})?[/_=+-]*",
     r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
     r"[0-9/_=+-]+",
 )

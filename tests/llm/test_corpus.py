@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -18,7 +19,7 @@ from danmuflow.llm.kd_shards import kd_shards
 from danmuflow.llm.near_duplicates import WeightedSets, near_duplicate_classes, probability_jaccard, reaches
 from danmuflow.llm.nearest import nearest_neighbours
 from danmuflow.llm.repeated_passages import remove_repeats
-from danmuflow.llm.secret_scan import find_secrets, redact
+from danmuflow.llm.secret_scan import ALLOWED, entropy_spans, find_secrets, redact
 from danmuflow.llm.toxicity import fit_toxicity, score_toxicity, swap_identities
 from danmuflow.llm.url_filter import judge_urls, train_url_classifier
 
@@ -224,6 +225,15 @@ def test_secrets_that_touch_a_known_one_are_redacted_too(spark):
     assert got == ["id [SECRET][SECRET] end"] * 5 + ["[SECRET][SECRET]", "commit/[SECRET]"]
 
 
+def test_random_letters_are_secrets_and_words_are_not():
+    # Made-up keys.
+    allow = re.compile("|".join(f"(?:{x})" for x in ALLOWED))
+    for key in ("kQzXvBnMwErTyUiOpAsDfGhJ", "qJxVbTzRkLmWpNcHsDfG4821", "qjxvbtzrklmwpnchsdfg"):
+        assert entropy_spans(key, allow) == [(0, len(key))]
+    for name in ("plain/words/joined-together_here", "getUserNameFromBackgroundJob", "MAX_JUMP_FOR_QUICK_BROWN_DOGS_12"):
+        assert entropy_spans(name, allow) == [] != entropy_spans(name, re.compile("(?!)"))
+
+
 def test_long_running_jobs_cover_every_document(spark, small_dir):
     n = queries.read_corpus_table(spark, small_dir, "documents").count()
     for job in (queries.document_toxicity, queries.document_shards, queries.document_secrets, queries.document_tokens):
