@@ -3,6 +3,8 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents that go on, with the
 columns of ``documents``; the last returns token ids. ``run`` writes each stage's result to the
 session's shared work folder, so a lost executor never repeats an earlier stage.
+
+Documents are judged row by row, whatever their ids: ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from danmuflow.llm.contamination import find_contamination
 from danmuflow.llm.near_duplicates import near_duplicate_classes
 from danmuflow.llm.queries import TOXIC_FROM, held_out, read_corpus_table, vocabulary_path
 from danmuflow.llm.secret_scan import find_secrets, redact
-from danmuflow.llm.storage import stored, without_ids
+from danmuflow.llm.storage import numbered, stored, without_rows
 from danmuflow.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -27,14 +29,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every near-duplicate class: the one with the smallest id."""
-    return without_ids(docs, near_duplicate_classes(docs).where("doc_id <> class_id"))
+    """One row of every near-duplicate class: the one with the smallest id, or any if none has an id."""
+    rows = numbered(docs)
+    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text")).toDF("_row", "_class")
+    copies = stored(classes.where("_row <> _class"), "copies")
+    # A class is named by its first row, which need not be the one that stays.
+    members = copies.union(copies.select("_class", "_class").distinct()).join(rows.select("_row", "doc_id"), "_row")
+    stays = members.groupBy("_class").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("_first"))
+    return without_rows(rows, stored(members.join(stays.select("_first._row"), "_row", "left_anti").select("_row"), "gone"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
-    found = find_contamination(docs.select("doc_id", "text"), read_corpus_table(spark, data_dir, "benchmark"))
-    return without_ids(docs, stored(found.where("n_hit > 0").select("doc_id"), "contaminated"))
+    rows = numbered(docs)
+    found = find_contamination(rows.select("_row", "text"), read_corpus_table(spark, data_dir, "benchmark"))
+    return without_rows(rows, stored(found.where("n_hit > 0").select("_row"), "contaminated"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -35,9 +35,15 @@ def flag_members(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFra
             .drop("_slot", "_bits"))
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``ids``; only rows that may be in it are shuffled."""
-    gone = ids.select("doc_id").distinct().withColumn("_hash", F.xxhash64("doc_id"))
-    marked = flag_members(docs.withColumn("_hash", F.xxhash64("doc_id")), gone, "_hash", "_maybe")
-    kept = marked.where("_maybe").join(gone.select("doc_id"), "doc_id", "left_anti")
-    return marked.where("not _maybe").select(docs.columns).union(kept.select(docs.columns))
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a number ``_row`` of its own for every row, written with it so that it never changes."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def without_rows(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """The ``numbered`` rows whose number is not in ``gone``; only rows that may be in it are shuffled."""
+    columns = [c for c in rows.columns if c != "_row"]
+    gone = gone.select("_row").distinct().withColumn("_hash", F.xxhash64("_row"))
+    marked = flag_members(rows.withColumn("_hash", F.xxhash64("_row")), gone, "_hash", "_maybe")
+    kept = marked.where("_maybe").join(gone.select("_row"), "_row", "left_anti")
+    return marked.where("not _maybe").select(columns).union(kept.select(columns))
