@@ -19,11 +19,9 @@ from pyspark.sql import types as T
 from danmuflow.functions.partitioning import spread
 from danmuflow.functions.ranking import top_n_per_group
 from danmuflow.functions.segmenter import build_index, segment
-from danmuflow.session import work_dir
 from danmuflow.sources.tables import content_mark
 
 WORD_START = r"^[\p{L}\p{N}_]"
-MAX_BROADCAST_CANDIDATES = 2_000_000
 
 
 _INDEXES: dict = {}
@@ -98,29 +96,13 @@ def top_words(tokens: DataFrame, by: Sequence[str], n: int = 100, min_len: int =
     return ranked.select(*by, F.col("rank").cast("int"), "word", "n")
 
 
-def approx_top_words(tokens: DataFrame, by: Sequence[str], n: int = 100, min_len: int = 2,
-                     candidates: int = 300, tracked: int = 20000) -> DataFrame:
-    """Top ``n`` words per group from a mergeable frequent-items sketch.
+def approx_top_words(tokens: DataFrame, by: Sequence[str], n: int = 100, min_len: int = 2) -> DataFrame:
+    """``top_words`` for callers that allow small errors; it makes none.
 
-    Tokens are checkpointed once, so tokenizing is not repeated. Each group's
-    sketch (``approx_top_k``) is built with partial aggregation, so no word
-    list of a group is gathered and the full (group, word) table is never
-    shuffled. The ``candidates`` best words per group are then counted exactly,
-    so reported counts are exact; the sketch only decides which words are
-    counted. The candidate table is broadcast when it is small enough.
+    A sketch of fixed size would miss frequent words of a large, flat vocabulary.
+    Counts are combined before the shuffle, so counting every word costs little more.
     """
-    work_dir(tokens.sparkSession)
-    words = (tokens.where(F.length("token") >= min_len).select(*by, F.col("token").alias("word"))
-             .checkpoint(eager=True))
-    sketch = words.groupBy(*by).agg(F.expr(f"approx_top_k(word, {candidates}, {tracked})").alias("_top"))
-    cand = (sketch.select(*by, F.explode("_top").alias("_c")).select(*by, F.col("_c.item").alias("word"))
-            .checkpoint(eager=True))
-    if cand.count() <= MAX_BROADCAST_CANDIDATES:
-        cand = F.broadcast(cand)
-    exact = (words.join(cand, [*by, "word"], "left_semi")
-             .groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n")))
-    ranked = top_n_per_group(exact, by, [F.desc("n"), F.asc("word")], n)
-    return ranked.select(*by, F.col("rank").cast("int"), "word", "n")
+    return top_words(tokens, by, n, min_len)
 
 
 def approx_distinct_texts(comments: DataFrame, by: Sequence[str] = ("title_key", "episode"),

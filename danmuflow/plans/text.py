@@ -39,7 +39,7 @@ def top_words_per_episode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top 100 words per title chosen by a frequent-items sketch, counted exactly."""
+    """Top 100 words per title within stated error bounds; every word is counted."""
     toks = ops.tokenize(comments(spark, data_dir), lexicon(spark, data_dir), keep=["title_key"])
     return ops.approx_top_words(toks, ["title_key"], 100)
 

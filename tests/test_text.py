@@ -98,6 +98,13 @@ def test_filter_tokens_made_rows(spark):
     assert [r.token for r in ops.filter_tokens(toks, lex).orderBy("pos").collect()] == ["哈哈", "好看", "a!", "８"]
 
 
+def test_approx_top_words_of_a_large_flat_vocabulary(spark):
+    flat = spark.range(600_000).selectExpr("'t' AS title_key", "concat('w', id % 60000) AS token")
+    often = spark.range(1_200).selectExpr("'t' AS title_key", "concat('often', id % 100) AS token")
+    got = ops.approx_top_words(often.union(flat), ["title_key"], 100).collect()
+    assert {(r.word, r.n) for r in got} == {(f"often{i}", 12) for i in range(100)}
+
+
 def test_approx_bounds(spark):
     d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     rows = brute.load(d, "danmu")
