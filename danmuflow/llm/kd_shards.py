@@ -5,8 +5,8 @@ target is split across its widest column (relative to the whole table's range) w
 running sum of bytes reaches the wanted share; the halves are split again until each holds
 the target. The splitting value is found by counting bytes in slices of the range and
 looking closer at the slice that holds it, so only a few thousand sums ever reach the driver.
-Rows with equal values are ordered by a hash, so one value holding a third of all rows can be
-split like any other.
+Rows with equal values are ordered by a hash of their own row number, so one value, or one
+repeated row, holding a third of all rows can be split like any other.
 
 Defined results: null metadata counts as the smallest value; an empty table has no shards;
 repeated rows are placed one by one. A single row is never split, so shards are only as equal
@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from danmuflow.llm.storage import stored
+from danmuflow.llm.storage import numbered
 
 SLICES = 2048
 ROWS_PER_BUCKET = 20_000
@@ -42,7 +42,7 @@ class _Part:
 
 
 def _key(value: str, low: float, high: float) -> Column:
-    """A 62-bit order key: the value's place in the column's range, then a hash of the row."""
+    """A 62-bit order key: the value's place in the column's range, then a hash of the row's number."""
     place = F.greatest(F.lit(0.0), (F.coalesce(F.col(value).cast("double"), F.lit(low)) - low) / ((high - low) or 1.0))
     return F.shiftleft((place * ((1 << 30) - 1)).cast("long"), 32) + F.shiftrightunsigned(F.col("_tie"), 32)
 
@@ -83,12 +83,12 @@ def kd_shards(rows: DataFrame, size: str, metadata: Sequence[str], target_bytes:
     either the target bytes of a shard or the number of shards.
     """
     columns = [c for c in rows.columns if c not in ("shard", "slot")]
-    rows = stored(rows.select(columns), "shard-rows")
+    rows = numbered(rows.select(columns))
     ends = rows.agg(F.sum(size).alias("bytes"), *[f(F.col(c).cast("double")).alias(f"{c}_{n}")
                                                  for c in metadata for n, f in (("low", F.min), ("high", F.max))]).first()
     total = ends["bytes"] or 0
     shards = shards or max(1, round(total / target_bytes))
-    tie = rows.withColumn("_tie", F.xxhash64(*columns)).withColumn("_bytes", F.col(size))
+    tie = rows.withColumn("_tie", F.xxhash64("_row")).withColumn("_bytes", F.col(size))
     keys = {c: f"_key{i}" for i, c in enumerate(metadata)}
     keyed = tie.withColumns({k: _key(c, ends[f"{c}_low"] or 0.0, ends[f"{c}_high"] or 0.0) for c, k in keys.items()})
     part, parts = F.lit(0), {0: _Part(shards)}

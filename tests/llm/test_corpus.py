@@ -202,6 +202,13 @@ def test_shards_are_even_and_gapless(spark, shards):
     assert all(r.c == r.d == r.m + 1 for r in got) and max(r.b for r in got) - min(r.b for r in got) < 0.02 * sum(r[2] for r in rows)
 
 
+def test_equal_rows_are_spread_over_shards(spark):
+    df = spark.createDataFrame([(1 if i % 3 else i, 7, 10) for i in range(6000)], "doc_id bigint, n bigint, size bigint")
+    got = kd_shards(df, "size", ["doc_id", "n"], shards=8).groupBy("shard").agg(
+        F.count("*").alias("c"), F.countDistinct("slot").alias("d"), F.max("slot").alias("m")).collect()
+    assert len(got) == 8 and all(r.c == r.d == r.m + 1 and abs(r.c - 750) < 20 for r in got)
+
+
 def test_secrets(spark):
     # Made-up credentials.
     key, digest = "AKIA" + "Q7" * 9, hashlib.sha256(b"x").hexdigest()
