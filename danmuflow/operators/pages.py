@@ -69,7 +69,8 @@ def extract_cover_url(pages: DataFrame, prefix: str) -> DataFrame:
 
 
 def page_fields(pages: DataFrame, n: int = SCRIPT_INDEX, min_scripts: int = MIN_SCRIPTS) -> DataFrame:
-    """Pages with their script, title and parsed video id array (nulls where absent)."""
+    """Pages with their script, title and parsed video id array (nulls where absent).
+    Pages that have these columns are returned as they are."""
     if {"script", "title", "video_ids"} <= set(pages.columns):
         return pages
     ids_text = _first_match(F.col("script"), VIDEO_IDS_PATTERN)
@@ -78,47 +79,47 @@ def page_fields(pages: DataFrame, n: int = SCRIPT_INDEX, min_scripts: int = MIN_
             .withColumn("video_ids", F.from_json(ids_text, "array<string>")))
 
 
-def extract_episodes(pages: DataFrame, fields: DataFrame | None = None) -> DataFrame:
+def extract_episodes(pages: DataFrame) -> DataFrame:
     """``(page_id, episode, title, video_id)``, episodes numbered from 1 by position."""
-    f = fields if fields is not None else page_fields(pages)
+    f = page_fields(pages)
     return (f.where(F.col("title").isNotNull())
             .select("page_id", "title", F.posexplode("video_ids").alias("pos", "video_id"))
             .select("page_id", (F.col("pos") + 1).cast("int").alias("episode"), "title", "video_id"))
 
 
-def extract_metadata(pages: DataFrame, fields: DataFrame | None = None) -> DataFrame:
+def extract_metadata(pages: DataFrame) -> DataFrame:
     """A catalog row per page with a script and a title; absent fields are ``无``."""
-    f = fields if fields is not None else page_fields(pages)
+    f = page_fields(pages)
     cols = [F.coalesce(_first_match(F.col("script"), rf'"{key}"\s*:\s*"([^"]+)"'), F.lit(MISSING)).alias(name)
             for key, name in METADATA_FIELDS]
     return f.where(F.col("script").isNotNull() & F.col("title").isNotNull()).select("page_id", "title", *cols)
 
 
-def page_rejects(pages: DataFrame, fields: DataFrame | None = None) -> DataFrame:
+def page_rejects(pages: DataFrame) -> DataFrame:
     """``(page_id, url, reason)`` for pages that give no catalog row or episodes."""
-    f = fields if fields is not None else page_fields(pages)
-    reason = (F.when(F.col("html").isNull(), "no_html")
+    f = page_fields(pages)
+    reason = (F.when(F.col("n_scripts").isNull(), "no_html")
               .when(F.col("script").isNull(), "few_scripts")
               .when(F.col("title").isNull(), "no_title")
               .when(F.coalesce(F.size("video_ids"), F.lit(0)) <= 0, "no_video_ids"))
     return f.select("page_id", "url", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def accepted_pages(pages: DataFrame, fields: DataFrame | None = None) -> DataFrame:
+def accepted_pages(pages: DataFrame) -> DataFrame:
     """Page fields of the pages without a reject reason."""
-    f = fields if fields is not None else page_fields(pages)
-    return f.where(F.col("html").isNotNull() & F.col("script").isNotNull() & F.col("title").isNotNull()
+    f = page_fields(pages)
+    return f.where(F.col("script").isNotNull() & F.col("title").isNotNull()
                    & (F.coalesce(F.size("video_ids"), F.lit(0)) > 0))
 
 
-def video_episode_map(pages: DataFrame, fields: DataFrame | None = None) -> DataFrame:
+def video_episode_map(pages: DataFrame) -> DataFrame:
     """``(video_id, title, title_key, episode, page_id)`` from the latest accepted
     page listing each video; a video listed twice on it keeps the smaller episode.
 
     One aggregate per video id picks the winner, so a video listed on many pages
     costs its partial aggregates only.
     """
-    acc = accepted_pages(pages, fields)
+    acc = accepted_pages(pages)
     eps = acc.select("page_id", "fetched_at", "title",
                      F.posexplode("video_ids").alias("pos", "video_id"))
     best = eps.groupBy("video_id").agg(F.max_by(
@@ -128,11 +129,11 @@ def video_episode_map(pages: DataFrame, fields: DataFrame | None = None) -> Data
                        "b.episode", "b.page_id")
 
 
-def latest_metadata(pages: DataFrame, fields: DataFrame | None = None) -> DataFrame:
+def latest_metadata(pages: DataFrame) -> DataFrame:
     """Per exact title, the catalog fields of the latest accepted page."""
-    f = fields if fields is not None else page_fields(pages)
-    acc = accepted_pages(pages, f).select("page_id", "fetched_at")
-    meta = extract_metadata(pages, f).join(acc, "page_id")
+    f = page_fields(pages)
+    acc = accepted_pages(f).select("page_id", "fetched_at")
+    meta = extract_metadata(f).join(acc, "page_id")
     names = [name for _, name in METADATA_FIELDS]
     best = meta.groupBy("title").agg(F.max_by(F.struct(*names), F.struct("fetched_at", "page_id")).alias("b"))
     return best.select("title", *[F.col(f"b.{n}").alias(n) for n in names])

@@ -12,7 +12,7 @@ from danmuflow.operators import ingest as I
 from danmuflow.operators import pages as P
 from danmuflow.operators import segments as S
 from danmuflow.operators import store as ST
-from danmuflow.session import run_dir
+from danmuflow.session import run_dir, work_dir
 from danmuflow.sources import tables
 
 # Address prefix of the site's cover images.
@@ -255,14 +255,11 @@ SELECT id, title_key, episode, time_offset, create_time, content FROM (
 
 def append_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """New comments of the crawl batch, appended to a partitioned store."""
-    store_dir = f"{run_dir(spark, 'append')}/store"
-    base = tables.comments(spark, data_dir)
-    store = I.union_store(spark, base, store_dir)
-    new = I.new_comments(spark, tables.pages(spark, data_dir), tables.segments(spark, data_dir), store)
-    out = f"{store_dir}-batch"
-    new.write.mode("overwrite").parquet(out)
-    written = spark.read.schema(ST.COMMENTS).parquet(out)
-    ST.write_partitioned(written, store_dir, mode="append")
+    out = run_dir(spark, "append")
+    batch = I.crawl_batch(tables.pages(spark, data_dir), tables.segments(spark, data_dir), out)
+    I.new_comments(batch, tables.comments(spark, data_dir)).write.parquet(f"{out}/inserted")
+    written = spark.read.schema(ST.COMMENTS).parquet(f"{out}/inserted")
+    ST.write_partitioned(written, f"{out}/store")
     return written
 
 
@@ -270,7 +267,7 @@ def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after the crawl, written as a new snapshot."""
     pages = tables.pages(spark, data_dir)
     stored = tables.catalog(spark, data_dir)
-    result = ST.upsert_catalog(stored, I.incoming_catalog(pages), ST.max_id(stored) + 1)
+    result = ST.upsert_catalog(stored, P.latest_metadata(pages), ST.max_id(stored) + 1)
     path = f"{run_dir(spark, 'catalog')}/catalog"
     result.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -324,7 +321,7 @@ FROM show_info s FULL OUTER JOIN inc i ON s.title = i.title
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the crawl did to each catalog title."""
     pages = tables.pages(spark, data_dir)
-    return ST.catalog_changes(tables.catalog(spark, data_dir), I.incoming_catalog(pages))
+    return ST.catalog_changes(tables.catalog(spark, data_dir), P.latest_metadata(pages))
 
 
 def write_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,13 +337,16 @@ SELECT title_key, count(*) AS n_rows FROM danmu GROUP BY title_key
 """
 
 
+def crawl_store(spark: SparkSession, data_dir: str) -> I.CrawlStore:
+    """The store that began with the tables of ``data_dir``, kept in the work folder from one job to the next."""
+    comments, catalog = tables.comments(spark, data_dir), tables.catalog(spark, data_dir)
+    return I.CrawlStore(spark, f"{work_dir(spark)}/crawls-{I.crawl_mark(comments, catalog)}", comments, catalog)
+
+
 def ingest_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole crawl ingest; returns the comments it inserted."""
-    out = run_dir(spark, "ingest")
-    store_dir = f"{out}/store"
-    base = tables.comments(spark, data_dir)
-    return I.run_ingest(spark, tables.pages(spark, data_dir), tables.segments(spark, data_dir),
-                        tables.catalog(spark, data_dir), I.union_store(spark, base, store_dir), out, store_dir)
+    """The whole crawl ingest; returns the comments it inserted, also when it is run again."""
+    store = crawl_store(spark, data_dir)
+    return store.table(store.add(tables.pages(spark, data_dir), tables.segments(spark, data_dir)), "inserted")
 
 
 CRAWL_EPISODE_REPORT_SQL = PAGE_FIELDS_SQL + EPISODES_CTE + r""",
@@ -401,5 +401,5 @@ FROM cn LEFT JOIN sg ON cn.title_key = sg.title_key AND cn.episode = sg.episode
 
 def crawl_episode_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawled title and episode: segments, items, inserts, stored keys, repeats."""
-    batch = I.crawl_batch(tables.pages(spark, data_dir), tables.segments(spark, data_dir))
+    batch = I.crawl_batch(tables.pages(spark, data_dir), tables.segments(spark, data_dir), run_dir(spark, "crawl_report"))
     return ST.crawl_episode_report(batch.items, tables.comments(spark, data_dir), batch.kept, batch.video_map)

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from danmuflow.operators import ingest as I
 from danmuflow.operators import pages as P
 from danmuflow.operators import segments as S
 from danmuflow.operators import store as ST
@@ -116,20 +117,57 @@ def test_append_matches_row_by_row(spark, name):
     assert min(ids) > ST.max_id(tables.comments(spark, d))
 
 
-def test_replay_inserts_nothing(spark, tmp_path):
+def crawl_store(spark, d, home):
+    return I.CrawlStore(spark, str(home), tables.comments(spark, d), tables.catalog(spark, d))
+
+
+def rows_of(df):
+    return sorted(map(tuple, df.collect()))
+
+
+def test_crawl_added_again_gives_its_rows(spark, tmp_path):
     d = folder("sf0.01")
-    from danmuflow.operators import ingest as I
-    store_dir = str(tmp_path / "store")
-    base = tables.comments(spark, d)
     pages, segs = tables.pages(spark, d), tables.segments(spark, d)
-    first = I.run_ingest(spark, pages, segs, tables.catalog(spark, d), I.union_store(spark, base, store_dir),
-                         str(tmp_path / "run1"), store_dir)
-    n_first = first.count()
-    assert n_first > 0
-    second = I.run_ingest(spark, pages, segs, tables.catalog(spark, d), I.union_store(spark, base, store_dir),
-                          str(tmp_path / "run2"), store_dir)
-    assert second.count() == 0
-    assert ST.read_partitioned(spark, store_dir).count() == n_first
+    first = crawl_store(spark, d, tmp_path)
+    inserted = rows_of(first.table(first.add(pages, segs), "inserted"))
+    assert sorted(r[1:] for r in inserted) == sorted(brute.appended(d))
+    comments, catalog = rows_of(first.comments()), rows_of(first.catalog())
+    assert len(comments) == first.first_comments.count() + len(inserted)
+    again = crawl_store(spark, d, tmp_path)
+    assert rows_of(again.table(again.add(pages.repartition(3), segs), "inserted")) == inserted
+    assert rows_of(again.comments()) == comments and rows_of(again.catalog()) == catalog
+    # The same pages and payloads under another name bring nothing new.
+    assert again.table(again.add(pages, segs, crawl="later"), "inserted").count() == 0
+    assert rows_of(again.comments()) == comments and rows_of(again.catalog()) == catalog
+
+
+@pytest.mark.parametrize("step", ["page_rejects", "upsert_catalog", "write_partitioned"])
+def test_stopped_crawl_is_run_again(spark, tmp_path, monkeypatch, step):
+    d = folder("odd")
+    pages, segs = tables.pages(spark, d), tables.segments(spark, d)
+    store = crawl_store(spark, d, tmp_path / "stopped")
+    module = P if step == "page_rejects" else ST
+    real = getattr(module, step)
+
+    def stop(*args, **kwargs):
+        real(*args, **kwargs)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(module, step, stop)
+        store.add(pages, segs)
+    assert rows_of(store.comments()) == rows_of(store.first_comments.select(*ST.COMMENT_COLUMNS))
+    whole = crawl_store(spark, d, tmp_path / "whole")
+    for s in (store, whole):
+        s.add(pages, segs)
+    assert rows_of(store.comments()) == rows_of(whole.comments())
+    assert rows_of(store.catalog()) == rows_of(whole.catalog())
+
+
+def test_ingest_job_run_again_returns_the_same_rows(spark):
+    d = folder("odd")
+    first = rows_of(J.ingest_crawl(spark, d))
+    assert first and rows_of(J.ingest_crawl(spark, d)) == first
 
 
 def test_dedupe_and_violations(spark):
@@ -253,7 +291,8 @@ def test_payload_field_types_and_broken_json(spark):
         6: ('{"barrage_list":[{"id":"1","id":"7","time_offset":"12","create_time":5,"content":"a"}]}', [("7", 12, 5, "a")]),
         7: ('{"barrage_list":[%s' % good, "bad_json"),
         8: ('{"barrage_list":{"id":"7"}}', "no_list"), 9: ("[1]", "no_list"), 10: ("", "bad_json"), 11: (None, "no_payload"),
-        12: ('{"barrage_list":[]}', []),
+        12: ('{"barrage_list":[]}', []), 13: ("{'barrage_list':[]}", "bad_json"), 14: ('{"barrage_list":[],"x":NaN}', "bad_json"),
+        15: ('{"barrage_list":[{"id":"1","id":7,"time_offset":"12","create_time":5,"content":666}]}', [(None, 12, 5, None)]),
     }
     df = spark.createDataFrame([("v", k, p) for k, (p, _) in payloads.items()],
                                "video_id string, segment_no int, payload string").withColumn("fetched_at", F.current_timestamp())
