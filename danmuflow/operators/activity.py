@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from danmuflow.functions.ranking import top_n_per_group
 from danmuflow.functions.timeutil import local_ts, weekday_label
-from danmuflow.operators.filters import filter_episode, filter_time_range
+from danmuflow.operators.filters import filter_date_range, filter_episode, filter_time_range
 
 BY = ("title_key",)
 
@@ -156,3 +156,29 @@ def peak_playback_minutes(comments: DataFrame, k: int = 3, by: Sequence[str] = B
     minutes = playback_minutes(comments, by=by)
     ranked = top_n_per_group(minutes, [*by, "episode"], [F.desc("n_comments"), F.asc("minute")], k)
     return ranked.select(*by, "episode", F.col("rank").cast("int"), "minute", "n_comments")
+
+
+def activity_dashboard(comments: DataFrame, start_date=None, end_date=None, episode=None, tz: str = "UTC",
+                       by: Sequence[str] = BY) -> DataFrame:
+    """``(by..., chart, bucket, n_comments)``: comments by local hour (0-23), local weekday (0 is Monday) and
+    playback minute (0-29), zeros included, for every group with comments on the chosen days.
+
+    Every bucket is a counter of one aggregate, so one scan serves all charts and no grid is joined.
+    """
+    kept = filter_episode(filter_date_range(comments, start_date, end_date, tz), episode=episode)
+    posted, t = local_ts("create_time", tz), F.col("time_offset")
+    minute = F.when((t >= 0) & (t <= 30 * 60000), F.least(F.floor(t / 60000), F.lit(29)))
+    rows = kept.select(*by, F.hour(posted).alias("hour"), F.weekday(posted).alias("weekday"), minute.alias("playback"))
+    cells = [(chart, bucket) for chart, n in (("hour", 24), ("weekday", 7), ("playback", 30)) for bucket in range(n)]
+    counted = rows.groupBy(*by).agg(*[F.count_if(F.col(chart) == bucket).alias(f"{chart}_{bucket}") for chart, bucket in cells])
+    return counted.select(*by, F.inline(F.array(*[
+        F.struct(F.lit(chart).alias("chart"), F.lit(bucket).alias("bucket"), F.col(f"{chart}_{bucket}").alias("n_comments"))
+        for chart, bucket in cells])))
+
+
+def episode_retention(comments: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """``(by..., episode, minute, n_comments, retention)``: comments per playback minute, and their ratio to
+    those of minute 0, null where that has none. Offsets below 0 are left out."""
+    minutes = playback_minutes(comments.where(F.col("time_offset") >= 0), by=by)
+    opening = F.max(F.when(F.col("minute") == 0, F.col("n_comments"))).over(Window.partitionBy(*by, "episode"))
+    return minutes.withColumn("retention", F.col("n_comments") / opening)

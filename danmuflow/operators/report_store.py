@@ -11,6 +11,9 @@ from the store are scored; their reports are appended.
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +34,13 @@ REPORT_COLUMNS = ["title_key", "positive", "negative", "top_positive", "top_nega
 
 
 def model_key(model: PipelineModel) -> str:
-    return "|".join(stage.uid for stage in model.stages)
+    """A digest of what a classifier does: models fitted alike have the same, in any session."""
+    prep, counts, labels, bayes, _ = model.stages
+    chars = np.array(counts.vocabulary)
+    order = np.argsort(chars)
+    parts = [prep.getStatement(), *labels.labels, *chars[order]]
+    weights = np.column_stack([bayes.pi.toArray(), bayes.theta.toArray()[:, order]])
+    return hashlib.sha256("\0".join(parts).encode() + weights.tobytes()).hexdigest()
 
 
 def fingerprints(comments: DataFrame, key: str) -> DataFrame:

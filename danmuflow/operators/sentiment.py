@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from danmuflow.functions.partitioning import spread
 from danmuflow.functions.ranking import top_n_per_group
 from danmuflow.operators.features import train_test_split
+from danmuflow.operators.text_functions import Load, with_text_result
 from danmuflow.session import work_dir
 
 MAX_CHARS = 180
@@ -34,9 +35,12 @@ def usable(labeled: DataFrame) -> DataFrame:
                          & F.col("label").isNotNull())
 
 
-def features_stage(text_col: str, max_chars: int = MAX_CHARS) -> SQLTransformer:
+TEXT = "_text"  # the column a fitted model reads
+
+
+def features_stage(max_chars: int = MAX_CHARS) -> SQLTransformer:
     """The last ``max_chars`` code points of the text as ``chars``."""
-    a = f"regexp_extract_all({text_col}, '(?s).', 0)"
+    a = f"regexp_extract_all({TEXT}, '(?s).', 0)"
     return SQLTransformer(statement=(
         f"SELECT *, slice({a}, greatest(size({a}) - {max_chars} + 1, 1), {max_chars}) AS chars FROM __THIS__"))
 
@@ -48,27 +52,21 @@ def train_classifier(train: DataFrame, text_col: str = "evaluation", max_chars:
     The returned model holds its vocabulary, label index and encoding settings
     and maps a text column to ``predicted`` (one of the training labels).
     """
-    prep = features_stage(text_col, max_chars)
+    prep = features_stage(max_chars)
     counts = CountVectorizer(inputCol="chars", outputCol="features", minDF=1.0, vocabSize=1 << 21)
     labels = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc")
     nb = NaiveBayes(featuresCol="features", labelCol="label_idx", smoothing=smoothing, modelType="multinomial")
-    fitted = Pipeline(stages=[prep, counts, labels, nb]).fit(train)
+    fitted = Pipeline(stages=[prep, counts, labels, nb]).fit(train.withColumn(TEXT, F.col(text_col)))
     label_model = fitted.stages[2]
     to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=label_model.labels)
     return PipelineModel(stages=[*fitted.stages, to_label])
 
 
-def scoring_model(model: PipelineModel, text_col: str) -> PipelineModel:
-    """The model's stages without the label indexer, reading ``text_col``."""
-    prep, counts, _labels, nb, to_label = model.stages
-    statement = prep.getStatement().replace("regexp_extract_all(evaluation,", f"regexp_extract_all({text_col},")
-    return PipelineModel(stages=[SQLTransformer(statement=statement), counts, nb, to_label])
-
-
 def predict(model: PipelineModel, df: DataFrame, text_col: str) -> DataFrame:
     """Adds ``predicted`` to every row of ``df``."""
-    out = scoring_model(model, text_col).transform(df)
-    return out.drop("chars", "features", "rawPrediction", "probability", "prediction")
+    prep, counts, _labels, nb, to_label = model.stages
+    out = PipelineModel(stages=[prep, counts, nb, to_label]).transform(df.withColumn(TEXT, F.col(text_col)))
+    return out.drop(TEXT, "chars", "features", "rawPrediction", "probability", "prediction")
 
 
 def model_labels(model: PipelineModel) -> list[str]:
@@ -185,3 +183,34 @@ def sentiment_report(comments: DataFrame, model: PipelineModel, by: Sequence[str
             .select(*by, "positive", "negative",
                     F.coalesce(F.transform("_p", lambda x: x["content"]), empty).alias("top_positive"),
                     F.coalesce(F.transform("_n", lambda x: x["content"]), empty).alias("top_negative")))
+
+
+def compare_models(comments: DataFrame, model: PipelineModel, own: Load, by: Sequence[str] = ("title_key",)) -> DataFrame:
+    """``(by..., classifier, own, n_comments)``: how often each pair of labels falls on one comment.
+
+    ``own`` is a caller's model (see ``text_functions``); both models read the comments where they lie.
+    """
+    scored = score_sentiment(comments, model, keep=by).withColumnRenamed("sentiment", "classifier")
+    return (with_text_result(scored, own, "own", "string").groupBy(*by, "classifier", "own")
+            .agg(F.count(F.lit(1)).alias("n_comments")))
+
+
+def held_out_accuracy(labeled: DataFrame, model: PipelineModel, own: Load, seed: int = 42) -> DataFrame:
+    """The accuracy row of ``evaluate`` for both models (``classifier``, ``own``) on texts that the classifier
+    did not learn from."""
+    test = train_test_split(usable(labeled), seed).where(F.col("split") == "test").select("id", "evaluation", "label")
+    predictions = {"classifier": predict(model, test, "evaluation"),
+                   "own": with_text_result(test, own, "predicted", "string", text="evaluation")}
+    rows = [evaluate(p.select("id", "label", "predicted")).select(F.lit(name).alias("model"), "*") for name, p in predictions.items()]
+    return rows[0].union(rows[1])
+
+
+def lexicon_sentiment(comments: DataFrame, scorer: Load) -> DataFrame:
+    """Per title, the shares of non-empty comments that a word score puts above, below and at 0, and their mean score."""
+    rows = with_text_result(comments.select("title_key", "content"), scorer, "score", "bigint")
+    said = F.length("content") > 0
+    n = F.count_if(said)
+    share = lambda found: F.coalesce(F.try_divide(F.count_if(said & found), n), F.lit(0.0))
+    return rows.groupBy("title_key").agg(
+        n.alias("n_scored"), share(F.col("score") > 0).alias("positive"), share(F.col("score") < 0).alias("negative"),
+        share(F.col("score") == 0).alias("neutral"), F.avg(F.when(said, F.col("score"))).alias("avg_score"))

@@ -11,14 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from danmuflow.functions.partitioning import spread
 from danmuflow.functions.ranking import top_n_per_group
 from danmuflow.functions.segmenter import build_index, segment
+from danmuflow.operators.text_functions import Load, with_text_result
 from danmuflow.sources.tables import content_mark
 
 WORD_START = r"^[\p{L}\p{N}_]"
@@ -46,27 +44,43 @@ def _build_index(lexicon: DataFrame):
     return lexicon.sparkSession.sparkContext.broadcast(index)
 
 
-def tokens_column(content: Column, index_bc) -> Column:
-    """``array<string>`` of the tokens of ``content``."""
+def lexicon_segmenter(lexicon: DataFrame) -> Load:
+    """The segmenter that cuts texts into the longest words of ``lexicon``."""
+    index = lexicon_index(lexicon)
+    return lambda: lambda texts: [segment(text, index.value) for text in texts]
 
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def seg(texts: pd.Series) -> pd.Series:
-        index = index_bc.value
-        uniq = pd.unique(texts)
-        cut = {t: segment(t, index) for t in uniq if isinstance(t, str)}
-        return texts.map(lambda t: cut.get(t, []) if isinstance(t, str) else [])
 
-    return seg(content)
+def word_scorer(lexicon: DataFrame, scores: DataFrame) -> Load:
+    """Scores a text by its words: the sum of ``scores.score`` over the words of ``scores`` found in it.
 
+    Texts are cut by both word lists together, so a scored word counts only where it is the longest
+    match. ``scores`` is a word list kept by hand and is sent to every executor.
+    """
+    index = lexicon_index(lexicon.select("word").union(scores.select("word")))
+    known = scores.sparkSession.sparkContext.broadcast(
+        {word: score for word, score in scores.where("score <> 0").select("word", "score").toLocalIterator()})
+    return lambda: lambda texts: [sum(known.value.get(word, 0) for word in segment(text, index.value)) for text in texts]
+
+
+def labels_of(scorer: Load) -> Load:
+    """A sentiment model from a scorer: ``positive`` above 0, ``negative`` below, ``neutral`` at 0."""
+    def load():
+        score = scorer()
+        return lambda texts: ["positive" if s > 0 else "negative" if s < 0 else "neutral" for s in score(texts)]
+    return load
 
-def tokenize(comments: DataFrame, lexicon: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """``(id, *keep, pos, token)``: one row per token, ``pos`` from 0."""
-    bc = lexicon_index(lexicon)
+
+def tokenize(comments: DataFrame, words: DataFrame | Load, keep: Sequence[str] = ()) -> DataFrame:
+    """``(id, *keep, pos, token)``: one row per token, ``pos`` from 0.
+
+    ``words`` is a lexicon, or a caller's own segmenter that gives a list of tokens for each text
+    (see ``text_functions``).
+    """
+    segmenter = lexicon_segmenter(words) if isinstance(words, DataFrame) else words
     # The outer explode keeps the optimizer from inferring a filter on the
     # token array and pushing it below the repartition, which would run the
     # segmenter twice; rows of texts without tokens are dropped right after.
-    return (spread(comments.select("id", *keep, "content"))
-            .select("id", *keep, tokens_column(F.col("content"), bc).alias("_t"))
+    return (with_text_result(comments.select("id", *keep, "content"), segmenter, "_t", "array<string>")
             .select("id", *keep, F.posexplode_outer("_t").alias("pos", "token"))
             .where(F.col("token").isNotNull())
             .withColumn("pos", F.col("pos").cast("int")))

@@ -229,3 +229,41 @@ EXPORT_EPISODE_SUMMARY_SQL = """
 SELECT title_key, episode AS "集数", count(*) AS "弹幕数量", avg(length(content)) AS "平均长度"
 FROM danmu GROUP BY title_key, episode
 """
+
+
+def activity_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments by hour, weekday and playback minute of every title, for the chosen dates."""
+    return activity.activity_dashboard(comments(spark, data_dir), RANGE_START, RANGE_END, tz=TZ)
+
+
+ACTIVITY_DASHBOARD_SQL = """
+WITH k AS (
+  SELECT title_key, to_timestamp(create_time) AT TIME ZONE 'UTC' AS t, time_offset FROM danmu
+  WHERE create_time >= epoch(TIMESTAMP '2023-08-01') AND create_time < epoch(TIMESTAMP '2023-09-01')),
+g AS (
+  SELECT 'hour' AS chart, unnest(range(24)) AS bucket
+  UNION ALL SELECT 'weekday', unnest(range(7))
+  UNION ALL SELECT 'playback', unnest(range(30))),
+c AS (
+  SELECT title_key, 'hour' AS chart, hour(t) AS bucket FROM k
+  UNION ALL SELECT title_key, 'weekday', isodow(t) - 1 FROM k
+  UNION ALL SELECT title_key, 'playback', least(time_offset // 60000, 29) FROM k WHERE time_offset BETWEEN 0 AND 1800000),
+n AS (SELECT title_key, chart, bucket, count(*) AS n_comments FROM c GROUP BY ALL)
+SELECT t.title_key, g.chart, CAST(g.bucket AS INTEGER) AS bucket, coalesce(n.n_comments, 0) AS n_comments
+FROM (SELECT DISTINCT title_key FROM k) t CROSS JOIN g
+LEFT JOIN n ON n.title_key = t.title_key AND n.chart = g.chart AND n.bucket = g.bucket
+"""
+
+
+def episode_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments per playback minute relative to the opening minute of the episode."""
+    return activity.episode_retention(comments(spark, data_dir))
+
+
+EPISODE_RETENTION_SQL = """
+WITH m AS (
+  SELECT title_key, episode, time_offset // 60000 AS minute, count(*) AS n_comments
+  FROM danmu WHERE time_offset >= 0 GROUP BY ALL)
+SELECT m.*, m.n_comments / o.n_comments AS retention
+FROM m LEFT JOIN m o ON o.title_key = m.title_key AND o.episode = m.episode AND o.minute = 0
+"""

@@ -12,6 +12,7 @@ from danmuflow.operators import ingest as I
 from danmuflow.operators import pages as P
 from danmuflow.operators import segments as S
 from danmuflow.operators import store as ST
+from danmuflow.operators.crawl_reports import CrawlReports
 from danmuflow.session import run_dir, work_dir
 from danmuflow.sources import tables
 
@@ -340,7 +341,7 @@ SELECT title_key, count(*) AS n_rows FROM danmu GROUP BY title_key
 def crawl_store(spark: SparkSession, data_dir: str) -> I.CrawlStore:
     """The store that began with the tables of ``data_dir``, kept in the work folder from one job to the next."""
     comments, catalog = tables.comments(spark, data_dir), tables.catalog(spark, data_dir)
-    return I.CrawlStore(spark, f"{work_dir(spark)}/crawls-{I.crawl_mark(comments, catalog)}", comments, catalog)
+    return I.CrawlStore(spark, f"{work_dir(spark)}/crawl-store-{I.crawl_mark(comments, catalog)}", comments, catalog)
 
 
 def ingest_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,6 +350,16 @@ def ingest_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table(store.add(tables.pages(spark, data_dir), tables.segments(spark, data_dir)), "inserted")
 
 
+def refresh_after_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job after a crawl: ingests it, updates the reports of the titles it touched, and returns the
+    episode report of the whole store."""
+    store = crawl_store(spark, data_dir)
+    crawl = store.add(tables.pages(spark, data_dir), tables.segments(spark, data_dir))
+    reports = CrawlReports(store)
+    reports.refresh()
+    return reports.episodes(crawl)
+
+
 CRAWL_EPISODE_REPORT_SQL = PAGE_FIELDS_SQL + EPISODES_CTE + r""",
 vr AS (
   SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY fetched_at DESC, page_id DESC, episode ASC) AS rn

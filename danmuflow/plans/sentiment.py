@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from danmuflow.operators import features as FE
 from danmuflow.operators import report_store as RS
 from danmuflow.operators import sentiment as M
-from danmuflow.session import run_dir
+from danmuflow.operators.text import labels_of, word_scorer
+from danmuflow.operators.text_functions import Load
+from danmuflow.session import run_dir, work_dir
 from danmuflow.sources import tables
 
 _MODELS: dict[tuple, tuple[PipelineModel, str]] = {}
@@ -146,13 +148,31 @@ def sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cached_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-title reports through a report store: scored once, reused after."""
-    store = f"{run_dir(spark, 'reports')}/reports"
-    result, _ = RS.cached_sentiment_report(spark, tables.comments(spark, data_dir),
-                                           fitted_model(spark, data_dir), store)
+    """Per-title reports through the report store of the work folder: only titles whose comments or
+    whose model changed since they were last reported, in any session, are scored."""
+    result, _ = RS.cached_sentiment_report(spark, tables.comments(spark, data_dir), fitted_model(spark, data_dir),
+                                           f"{work_dir(spark)}/sentiment-reports")
     return result
 
 
+def sentiment_lexicon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-title sentiment from the scored word list."""
+    scorer = word_scorer(tables.lexicon(spark, data_dir), tables.word_scores(spark, data_dir))
+    return M.lexicon_sentiment(tables.comments(spark, data_dir), scorer)
+
+
+def compare_sentiment_models(spark: SparkSession, data_dir: str, own: Load | None = None) -> DataFrame:
+    """Comments per title and pair of labels that the classifier and ``own`` give them.
+
+    ``own`` is a caller's model; without one it is the scored word list. The accuracy of both on the
+    held-out labelled texts is written to a new folder ``model_accuracy-*`` of the work folder.
+    """
+    own = own or labels_of(word_scorer(tables.lexicon(spark, data_dir), tables.word_scores(spark, data_dir)))
+    model = fitted_model(spark, data_dir)
+    M.held_out_accuracy(tables.labeled(spark, data_dir), model, own).write.parquet(run_dir(spark, "model_accuracy"))
+    return M.compare_models(tables.comments(spark, data_dir), model, own)
+
+
 def train_sentiment_model(spark: SparkSession, labeled: DataFrame, out_dir: str, seed: int = 42) -> DataFrame:
     """The offline training job over labelled texts already read.
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from danmuflow.functions.timeutil import local_ts
 from danmuflow.operators import text as ops
+from danmuflow.operators.new_words import discover_words
 from danmuflow.sources.tables import comments, lexicon
 
 
@@ -52,3 +55,15 @@ def approx_distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_playback_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of playback position per episode."""
     return ops.approx_playback_quantiles(comments(spark, data_dir))
+
+
+def discover_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slang that comments use as words but the lexicon lacks."""
+    return discover_words(comments(spark, data_dir), lexicon(spark, data_dir))
+
+
+def top_words_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most frequent words per title and posting date (UTC)."""
+    dated = comments(spark, data_dir).withColumn("date", F.to_date(local_ts("create_time")))
+    toks = ops.tokenize(dated, lexicon(spark, data_dir), keep=["title_key", "date"])
+    return ops.top_words(toks, ["title_key", "date"], 100)

@@ -48,15 +48,9 @@ LEXICON = T.StructType([
     T.StructField("stop", T.BooleanType()),
 ])
 
-# A segment payload as read from the wire: numbers arrive quoted or bare, so
-# every field is read as text and cast afterwards.
-PAYLOAD = T.StructType([
-    T.StructField("barrage_list", T.ArrayType(T.StructType([
-        T.StructField("id", T.StringType()),
-        T.StructField("time_offset", T.StringType()),
-        T.StructField("create_time", T.StringType()),
-        T.StructField("content", T.StringType()),
-    ]))),
+WORD_SCORES = T.StructType([
+    T.StructField("word", T.StringType()),
+    T.StructField("score", T.IntegerType()),  # above 0 for good, below 0 for bad; null while not rated
 ])
 
 TABLES = {
@@ -66,4 +60,5 @@ TABLES = {
     "barrage_segments": SEGMENTS,
     "rated_texts": LABELED,
     "lexicon": LEXICON,
+    "sentiment_words": WORD_SCORES,
 }

@@ -49,3 +49,7 @@ def labeled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lexicon")
+
+
+def word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sentiment_words")

@@ -23,6 +23,8 @@ CASES = [
     (activity.filter_episode, activity.FILTER_EPISODE_SQL),
     (activity.filter_time_range, activity.FILTER_TIME_RANGE_SQL),
     (activity.filter_date_range, activity.FILTER_DATE_RANGE_SQL),
+    (activity.activity_dashboard, activity.ACTIVITY_DASHBOARD_SQL),
+    (activity.episode_retention, activity.EPISODE_RETENTION_SQL),
     (activity.comment_texts, activity.COMMENT_TEXTS_SQL),
     (activity.export_episode_summary, activity.EXPORT_EPISODE_SUMMARY_SQL),
     (catalog.list_titles, catalog.LIST_TITLES_SQL),
