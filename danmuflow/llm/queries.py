@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from danmuflow.llm.bpe import encode_texts
 from danmuflow.llm.contamination import find_contamination
 from danmuflow.llm.kd_shards import kd_shards
+from danmuflow.llm.license_scan import find_licences
 from danmuflow.llm.near_duplicates import near_duplicate_classes
 from danmuflow.llm.nearest import nearest_neighbours
 from danmuflow.llm.repeated_passages import remove_repeats
@@ -108,3 +109,19 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[counted(kind).alias(f"n_{kind}") for kind in KINDS[:-1]],
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != entropy)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named in every document, and licence notices that it holds for the most part."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    named = F.filter("licences", lambda x: x["phrase"])
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda x: x["label"]))), ",")
+
+    return find_licences(docs).select(
+        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"),
+        F.array_min(F.transform(named, lambda x: x["start"])).alias("first_word"),
+        F.array_max(F.transform(named, lambda x: x["start"])).alias("last_word"),
+        labels(named).alias("base_labels"), labels(F.col("licences")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licences", lambda x: x["containment"])), F.lit(0.0)).alias("score"))
