@@ -19,6 +19,7 @@ from danmuflow.llm.nearest import nearest_neighbours
 from danmuflow.llm.repeated_passages import remove_repeats
 from danmuflow.llm.secret_scan import KINDS, find_secrets
 from danmuflow.llm.toxicity import fit_toxicity, score_toxicity
+from danmuflow.llm.whitening import fit_whitening, whiten
 
 TOXIC_FROM = 0.7
 
@@ -125,3 +126,13 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max(F.transform(named, lambda x: x["start"])).alias("last_word"),
         labels(named).alias("base_labels"), labels(F.col("licences")).alias("labels"),
         F.coalesce(F.array_max(F.transform("licences", lambda x: x["containment"])), F.lit(0.0)).alias("score"))
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the 16 directions in which the embeddings vary most."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    fit = fit_whitening(vectors, components=16)
+    explained = F.array(*map(F.lit, fit.explained.tolist())).cast("array<double>")
+    return (whiten(vectors, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
+            .select("vec_id", (F.col("i") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, "i").alias("explained"), F.lit(fit.identity_error).alias("identity_error")))
