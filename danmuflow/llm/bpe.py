@@ -174,8 +174,8 @@ def _encoder(name: str) -> Encoder:
     return Encoder(SparkFiles.get(name))
 
 
-def _ship(spark: SparkSession, path: str) -> str:
-    """Sends the vocabulary file to every executor; returns its name there."""
+def ship_file(spark: SparkSession, path: str) -> str:
+    """Sends a file to every executor; returns its name there."""
     spark.sparkContext.addFile(path)
     return path.rstrip("/").rsplit("/", 1)[-1]
 
@@ -191,7 +191,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str
     kept = [f for f in docs.schema.fields if f.name not in added]
     types = {ids: T.ArrayType(T.IntegerType(), False), decoded: T.StringType()}
     schema = T.StructType([*kept, *[T.StructField(c, types[c]) for c in added]])
-    name = _ship(docs.sparkSession, vocabulary)
+    name = ship_file(docs.sparkSession, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(name)

@@ -18,6 +18,8 @@ from danmuflow.llm.near_duplicates import near_duplicate_classes
 from danmuflow.llm.nearest import nearest_neighbours
 from danmuflow.llm.repeated_passages import remove_repeats
 from danmuflow.llm.secret_scan import KINDS, find_secrets
+from danmuflow.llm.storage import stored
+from danmuflow.llm.token_alignment import align_tokens, weigh_links
 from danmuflow.llm.toxicity import fit_toxicity, score_toxicity
 from danmuflow.llm.whitening import fit_whitening, whiten
 
@@ -28,9 +30,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def vocabulary_path() -> str:
-    """The lower-casing vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    """The lower-casing vocabulary."""
+    return tokenizer_path("word_bpe_49k.json")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -136,3 +143,14 @@ def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
     return (whiten(vectors, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
             .select("vec_id", (F.col("i") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
                     F.get(explained, "i").alias("explained"), F.lit(fit.identity_error).alias("identity_error")))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens that two tokenizers make of every document are linked, and how common these links are."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    total = F.aggregate("links", F.lit(0).cast("long"), lambda n, x: n + x)
+    aligned = stored(aligned.withColumns({"groups_sha256": digest, "n_links": total}).drop("groups"), "aligned")
+    return weigh_links(aligned, pieces=32_000).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
