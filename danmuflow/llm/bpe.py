@@ -17,7 +17,6 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -30,7 +29,7 @@ from pyspark.sql import types as T
 WORD_END = "</w>"
 _END = "￿"  # stands for the word end; never a byte's letter
 _NEVER = 1 << 60
-CACHED_CHUNKS, CACHED_PAIRS, CACHED_LENGTH = 300_000, 300_000, 64
+CACHED_CHUNKS, CACHED_PAIRS, CACHED_LENGTH = 150_000, 150_000, 64
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 # Separators that str.split() takes for white space although Unicode does not.
 NOT_SPACE = regex.compile(r"[\x1c-\x1f]")
@@ -169,11 +168,6 @@ class Encoder:
         return " ".join(map(self.names.__getitem__, ids))
 
 
-@lru_cache(maxsize=2)
-def _encoder(name: str) -> Encoder:
-    return Encoder(SparkFiles.get(name))
-
-
 def ship_file(spark: SparkSession, path: str) -> str:
     """Sends a file to every executor; returns its name there."""
     spark.sparkContext.addFile(path)
@@ -194,7 +188,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str
     name = ship_file(docs.sparkSession, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(name)
+        encoder = Encoder(SparkFiles.get(name))  # one per task, so that idle workers hold no vocabulary
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)

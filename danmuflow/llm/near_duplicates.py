@@ -33,6 +33,7 @@ from danmuflow.llm.textbytes import Words, byte_chunks, mix
 SHINGLE, BANDS, ROWS = 5, 24, 5
 REGISTERS = BANDS * ROWS
 ARRIVALS = 1000  # first batch of arrivals per text: enough to reach all registers most of the time
+SIGNED = 256  # texts whose arrivals are in memory at a time
 BLOCK = 1024
 ROUNDING = 1e-9  # how far below its true value a similarity, a sum of fractions, may come out at most
 
@@ -77,7 +78,7 @@ def signatures(rows: int, text: np.ndarray, run: np.ndarray, weight: np.ndarray)
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, data, offsets in byte_chunks(batch["text"]):
+        for first, data, offsets in byte_chunks(batch["text"], max_rows=SIGNED):
             words = Words(data, offsets)
             rows = len(words.counts)
             owner = signatures(rows, *shingles(words))

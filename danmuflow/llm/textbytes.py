@@ -42,8 +42,8 @@ LETTERS = "abcdefghijklmnopqrstuvwxyz"
 WORD = char_class(DIGITS + LETTERS + LETTERS.upper(), non_ascii=True)
 
 
-def byte_chunks(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(first row, bytes, offsets)`` for successive rows of about ``max_bytes`` in all.
+def byte_chunks(column: pa.Array, max_bytes: int = 1 << 20, max_rows: int = 1 << 30) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(first row, bytes, offsets)`` for successive rows, at most ``max_rows`` of about ``max_bytes`` in all.
 
     Row ``first + i`` is ``bytes[offsets[i]:offsets[i + 1]]``; nulls are empty. A longer
     text is a chunk by itself, so memory follows the longest text, not the batch.
@@ -57,7 +57,7 @@ def byte_chunks(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[in
     data = np.frombuffer(values, np.uint8) if values is not None else np.zeros(0, np.uint8)
     first = 0
     while first < rows:
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + max_bytes, "right")) - 1)
+        last = min(max(first + 1, int(np.searchsorted(bounds, bounds[first] + max_bytes, "right")) - 1), first + max_rows)
         yield first, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]
         first = last
 
