@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -117,6 +117,12 @@ def _long_runs(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, size: i
     return out
 
 
+def _characters_before(data: np.ndarray) -> Callable[[int], int]:
+    """Turns places in UTF-8 bytes into places in the text."""
+    before = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])  # all bytes but a character's first look like 10xxxxxx
+    return lambda place: int(before[place])
+
+
 def find_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets",
                  allowed: Sequence[str] = ALLOWED) -> DataFrame:
     """``docs`` with an array of ``(kind, start, end)`` by start, in place of any column named ``spans``."""
@@ -134,8 +140,7 @@ def find_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets",
                 for row in range(len(offsets) - 1):
                     raw = data[offsets[row]:offsets[row + 1]].tobytes()
                     value = raw.decode("utf-8", "replace")
-                    at = (lambda b: b) if len(raw) == len(value) else (
-                        lambda b, raw=raw: len(raw[:b].decode("utf-8", "replace")))
+                    at = int if len(raw) == len(value) else _characters_before(data[offsets[row]:offsets[row + 1]])
                     own = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(value)
                            if len(m[2]) >= MIN_ASSIGNED] if ":" in value or "=" in value else []
                     if "AKIA" in value:
