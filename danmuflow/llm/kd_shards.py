@@ -30,10 +30,10 @@ TOLERANCE = 0.0002
 
 @dataclass
 class _Part:
-    """A leaf of the tree: its number, how many shards it still has to become, and its split."""
+    """A leaf of the tree: how many shards it still has to become, and its split along a metadata column."""
 
     shards: int
-    column: str = ""
+    axis: int = 0
     low: int = 0
     high: int = 0
     below: int = 0
@@ -47,32 +47,28 @@ def _key(value: str, low: float, high: float) -> Column:
     return F.shiftleft((place * ((1 << 30) - 1)).cast("long"), 32) + F.shiftrightunsigned(F.col("_tie"), 32)
 
 
-def _split(rows: DataFrame, parts: dict[int, _Part]) -> None:
-    """Finds the cut of every part in ``parts``, all parts together in each look at the rows."""
+def _split(rows: DataFrame, key: Column, parts: dict[int, _Part]) -> None:
+    """Finds the cut of every part in ``parts``, all parts together in each look at the rows.
+
+    A look cuts each part's range into slices and keeps the one slice in which its goal lies.
+    """
     open_parts = dict(parts)
     while open_parts:
-        chosen = F.coalesce(*[F.when(F.col("_part") == p, F.col(x.column)) for p, x in open_parts.items()])
-        low = F.coalesce(*[F.when(F.col("_part") == p, F.lit(x.low)) for p, x in open_parts.items()])
-        step = F.coalesce(*[F.when(F.col("_part") == p, F.lit((x.high - x.low) // SLICES + 1))
-                            for p, x in open_parts.items()])
-        inside = F.coalesce(*[F.when(F.col("_part") == p, F.col(x.column).between(x.low, x.high))
-                              for p, x in open_parts.items()], F.lit(False))
-        sums = (rows.where(inside).select("_part", "_bytes", chosen.alias("_at"), low.alias("_low"), step.alias("_step"))
-                .groupBy("_part", F.expr("(_at - _low) div _step").alias("slice"))
-                .agg(F.sum("_bytes").alias("bytes"), F.min("_at").alias("low"), F.max("_at").alias("high"))
-                .orderBy("_part", "slice").collect())
-        for p, x in list(open_parts.items()):
-            for row in (r for r in sums if r["_part"] == p):
-                if x.below + row["bytes"] < x.goal:
-                    x.below += row["bytes"]
-                    continue
-                x.low, x.high = row["low"], row["high"]
-                if x.low == x.high or row["bytes"] <= TOLERANCE * x.goal:
-                    # The slice goes to the side that it brings nearer to its share.
-                    x.cut = x.high if x.goal - x.below > row["bytes"] / 2 else x.low - 1
-                break
-            if x.cut is not None:
-                del open_parts[p]
+        asked = rows.sparkSession.createDataFrame(
+            [(p, x.axis, x.low, x.high, (x.high - x.low) // SLICES + 1, x.below, x.goal) for p, x in open_parts.items()],
+            "_part int, _axis int, _low bigint, _high bigint, _step bigint, _below bigint, _goal double")
+        up_to = F.col("_below") + F.sum("bytes").over(Window.partitionBy("_part").orderBy("slice"))
+        found = (rows.join(F.broadcast(asked), "_part").withColumn("_at", key).where("_at between _low and _high")
+                 .groupBy("_part", "_below", "_goal", F.expr("(_at - _low) div _step").alias("slice"))
+                 .agg(F.sum("_bytes").alias("bytes"), F.min("_at").alias("low"), F.max("_at").alias("high"))
+                 .withColumn("up_to", up_to).where("up_to >= _goal and up_to - bytes < _goal").collect())
+        for row in found:
+            x = open_parts[row["_part"]]
+            x.below, x.low, x.high = row["up_to"] - row["bytes"], row["low"], row["high"]
+            if x.low == x.high or row["bytes"] <= TOLERANCE * x.goal:
+                # The slice goes to the side that it brings nearer to its share.
+                x.cut = x.high if x.goal - x.below > row["bytes"] / 2 else x.low - 1
+                del open_parts[row["_part"]]
 
 
 def kd_shards(rows: DataFrame, size: str, metadata: Sequence[str], target_bytes: int | None = None,
@@ -91,29 +87,31 @@ def kd_shards(rows: DataFrame, size: str, metadata: Sequence[str], target_bytes:
     tie = rows.withColumn("_tie", F.xxhash64("_row")).withColumn("_bytes", F.col(size))
     keys = {c: f"_key{i}" for i, c in enumerate(metadata)}
     keyed = tie.withColumns({k: _key(c, ends[f"{c}_low"] or 0.0, ends[f"{c}_high"] or 0.0) for c, k in keys.items()})
-    part, parts = F.lit(0), {0: _Part(shards)}
-    while total and any(x.shards > 1 for x in parts.values()):
-        now = keyed.withColumn("_part", part)
-        widths = {r["_part"]: r for r in now.groupBy("_part").agg(
+    key = F.get(F.array(*keys.values()), F.col("_axis"))
+    now, parts = keyed.withColumn("_part", F.lit(0)), {0: _Part(shards)}
+    while True:
+        widths = now.groupBy("_part").agg(
             F.sum("_bytes").alias("bytes"),
-            *[f(k).alias(f"{k}_{n}") for k in keys.values() for n, f in (("low", F.min), ("high", F.max))]).collect()}
+            *[f(k).alias(f"{k}_{n}") for k in keys.values() for n, f in (("low", F.min), ("high", F.max))]).collect()
         larger = {}
-        for p, x in parts.items():
-            if x.shards > 1 and p in widths:
-                own = widths[p]
-                column = max(keys.values(), key=lambda k: own[f"{k}_high"] - own[f"{k}_low"])
-                larger[p] = _Part(x.shards, column, own[f"{column}_low"], own[f"{column}_high"],
-                                  goal=own["bytes"] * (x.shards // 2) / x.shards)
+        for own in widths:
+            x = parts[own["_part"]]
+            if x.shards > 1 and own["bytes"]:
+                axis, k = max(enumerate(keys.values()), key=lambda i: own[f"{i[1]}_high"] - own[f"{i[1]}_low"])
+                larger[own["_part"]] = _Part(x.shards, axis, own[f"{k}_low"], own[f"{k}_high"],
+                                             goal=own["bytes"] * (x.shards // 2) / x.shards)
         if not larger:
             break
-        _split(now, larger)
+        _split(now, key, larger)
+        # A part keeps its first shards; the rows above the cut become the part that starts after them.
+        cuts = now.sparkSession.createDataFrame([(p, x.axis, x.cut, p + x.shards // 2) for p, x in larger.items()],
+                                                "_part int, _axis int, _cut bigint, _upper int")
+        now = (now.join(F.broadcast(cuts), "_part", "left")
+               .withColumn("_part", F.when(key > F.col("_cut"), F.col("_upper")).otherwise(F.col("_part")))
+               .drop("_axis", "_cut", "_upper"))
         for p, x in larger.items():
-            # Part p keeps its first shards; the rows above the cut become the part that starts after them.
-            above = (part == p) & (F.col(x.column) > x.cut)
-            part = F.when(above, F.lit(p + x.shards // 2)).otherwise(part)
-            parts[p + x.shards // 2] = _Part(x.shards - x.shards // 2)
-            parts[p] = _Part(x.shards // 2)
-    placed = keyed.select(*columns, "_tie", part.cast("int").alias("shard"))
+            parts[p + x.shards // 2], parts[p] = _Part(x.shards - x.shards // 2), _Part(x.shards // 2)
+    placed = now.select(*columns, "_tie", F.col("_part").alias("shard"))
     return _with_slots(placed, columns)
 
 
