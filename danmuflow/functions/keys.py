@@ -33,3 +33,14 @@ def content_prefix(content: Column | str = "content") -> Column:
 def with_store_key(df, content: str = "content"):
     """Adds the ``prefix`` column so that ``STORE_KEY`` names the insert key."""
     return df.withColumn("prefix", content_prefix(content))
+
+
+# Letters with a single upper-case letter, and those letters: all but a few like the German sharp s.
+_LETTERS = [chr(c) for c in range(0x110000) if len(chr(c).upper()) == 1 and chr(c).upper() != chr(c)]
+SMALL, CAPITAL = "".join(_LETTERS), "".join(c.upper() for c in _LETTERS)
+
+
+def folded(text: Column | str) -> Column:
+    """The text in capitals, letter by letter, to compare texts without regard to case. Accents, width
+    and white space still count."""
+    return F.translate(text, SMALL, CAPITAL)

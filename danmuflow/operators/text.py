@@ -11,14 +11,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from danmuflow.functions.ranking import top_n_per_group
 from danmuflow.functions.segmenter import build_index, segment
 from danmuflow.operators.text_functions import Load, with_text_result
+from danmuflow.session import written
 from danmuflow.sources.tables import content_mark
 
+# Words of a lexicon that is sent to every executor, at most: some hundred megabytes there.
+SENT_WORDS = 500_000
 WORD_START = r"^[\p{L}\p{N}_]"
 
 
@@ -74,18 +78,47 @@ def tokenize(comments: DataFrame, words: DataFrame | Load, keep: Sequence[str] =
     """``(id, *keep, pos, token)``: one row per token, ``pos`` from 0.
 
     ``words`` is a lexicon, or a caller's own segmenter that gives a list of tokens for each text
-    (see ``text_functions``).
+    (see ``text_functions``). A lexicon is sent to every executor if it has at most ``SENT_WORDS``
+    words, and joined with the texts otherwise.
     """
-    segmenter = lexicon_segmenter(words) if isinstance(words, DataFrame) else words
+    rows = comments.select("id", *keep, "content")
+    if isinstance(words, DataFrame) and words.count() > SENT_WORDS:
+        cut = cut_by_join(rows, words)
+    else:
+        cut = with_text_result(rows, lexicon_segmenter(words) if isinstance(words, DataFrame) else words, "_t", "array<string>")
     # The outer explode keeps the optimizer from inferring a filter on the
     # token array and pushing it below the repartition, which would run the
     # segmenter twice; rows of texts without tokens are dropped right after.
-    return (with_text_result(comments.select("id", *keep, "content"), segmenter, "_t", "array<string>")
-            .select("id", *keep, F.posexplode_outer("_t").alias("pos", "token"))
+    return (cut.select("id", *keep, F.posexplode_outer("_t").alias("pos", "token"))
             .where(F.col("token").isNotNull())
             .withColumn("pos", F.col("pos").cast("int")))
 
 
+def cut_by_join(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``rows`` with the tokens ``_t`` of ``content``, for a lexicon of any size.
+
+    Every distinct text is taken apart into all its pieces that are as long as some word. A join with
+    the lexicon tells which of them are words, and the text is then cut with those alone.
+    """
+    words = lexicon.where(F.length("word") > 0).select("word").distinct()
+    lengths = [r[0] for r in words.select(F.length("word")).distinct().collect()]
+    texts = written(rows.where(F.length("content") > 0).select("content").distinct()
+                    .withColumn("text", F.monotonically_increasing_id()), "texts")
+    chars = texts.select("text", F.regexp_extract_all("content", F.lit("(?s)."), 0).alias("chars"))
+    pieces = F.array(*[F.when(F.col("i") + n - 1 <= F.size("chars"), F.array_join(F.slice("chars", F.col("i"), n), "")) for n in lengths])
+    held = (chars.select("text", "chars", F.explode(F.sequence(F.lit(1), F.size("chars"))).alias("i"))
+            .select("text", F.explode(pieces).alias("word")).where(F.col("word").isNotNull()).distinct()
+            .join(words, "word").groupBy("text").agg(F.collect_set("word").alias("words"))) if lengths else None
+
+    @F.pandas_udf("array<string>")
+    def cut(contents: pd.Series, own: pd.Series) -> pd.Series:
+        return pd.Series([segment(text, build_index(w)) for text, w in zip(contents, own)])
+
+    known = texts.join(held, "text", "left") if held is not None else texts.withColumn("words", F.lit(None).cast("array<string>"))
+    tokens = known.select("content", cut("content", F.coalesce("words", F.array().cast("array<string>"))).alias("_t"))
+    return rows.join(tokens, "content")
+
+
 def stop_words(lexicon: DataFrame) -> DataFrame:
     return lexicon.where(F.col("stop")).select(F.col("word").alias("token")).distinct()
 

@@ -338,10 +338,11 @@ SELECT title_key, count(*) AS n_rows FROM danmu GROUP BY title_key
 """
 
 
-def crawl_store(spark: SparkSession, data_dir: str) -> I.CrawlStore:
-    """The store that began with the tables of ``data_dir``, kept in the work folder from one job to the next."""
+def crawl_store(spark: SparkSession, data_dir: str, name: str = "crawl-store") -> I.CrawlStore:
+    """The store called ``name`` that began with the tables of ``data_dir``, kept in the work folder from one
+    job to the next."""
     comments, catalog = tables.comments(spark, data_dir), tables.catalog(spark, data_dir)
-    return I.CrawlStore(spark, f"{work_dir(spark)}/crawl-store-{I.crawl_mark(comments, catalog)}", comments, catalog)
+    return I.CrawlStore(spark, f"{work_dir(spark)}/{name}-{I.crawl_mark(comments, catalog)}", comments, catalog)
 
 
 def ingest_crawl(spark: SparkSession, data_dir: str) -> DataFrame:

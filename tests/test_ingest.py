@@ -170,6 +170,21 @@ def test_ingest_job_run_again_returns_the_same_rows(spark):
     assert first and rows_of(J.ingest_crawl(spark, d)) == first
 
 
+def test_another_store_is_merged_without_regard_to_case(spark, tmp_path):
+    # Made-up comments and titles that differ in letter case.
+    comments = spark.createDataFrame([(1, "Ab", 1, 0, 9, "Straße"), (2, "AB", 1, 0, 9, "x")], ST.COMMENTS)
+    catalog = spark.createDataFrame([(1, "Ab c", "t", "n", "1", "无", "i")], ST.CATALOG)
+    store = I.CrawlStore(spark, str(tmp_path), comments, catalog)
+    other = spark.createDataFrame([(7, "aB", 1, 0, 9, "sTRAßE"), (8, "ab", 1, 0, 9, "STRASSE"), (9, "aB", 1, 0, 9, "strasse"),
+                                   (10, "new", 1, 0, 9, "y")], ST.COMMENTS)
+    titles = spark.createDataFrame([(5, "AB C", "t", "n", "2", "无", "i"), (6, "D", "t", "n", "1", "无", "i")], ST.CATALOG)
+    name = store.merge(other, titles)
+    assert sorted(tuple(r)[1:] for r in store.table(name, "inserted").collect()) == [("Ab", 1, 0, 9, "STRASSE"), ("new", 1, 0, 9, "y")]
+    assert rows_of(store.catalog().select("id", "title", "popularity")) == [(1, "Ab c", "2"), (2, "D", "1")]
+    assert store.merge(other, titles) == name and store.comments().count() == 4
+    assert store.table(store.merge(other, titles, name="again"), "inserted").count() == 0
+
+
 def test_dedupe_and_violations(spark):
     rows = [(1, "k", 1, 5, 9, "a" * 255 + "x"), (2, "k", 1, 5, 9, "a" * 255 + "y"), (3, "k", 1, 5, 9, "b"),
             (4, "", 2, 0, 0, ""), (5, "", 2, 0, 0, "")]

@@ -7,10 +7,12 @@ from collections import Counter
 import pytest
 import regex
 
+from danmuflow.operators import text as text_ops
 from danmuflow.operators.new_words import discover_words
 from danmuflow.operators.text import tokenize
 from danmuflow.operators.text_functions import with_text_result
 from danmuflow.plans import sentiment, text
+from danmuflow.sources import tables
 from tests import brute
 
 FOLDERS = ["sf0.01", "odd"]
@@ -106,3 +108,17 @@ def test_new_words_match_plain_python(spark, name):
 def test_no_comments_give_no_words(spark):
     empty = spark.createDataFrame([], "content string")
     assert discover_words(empty, spark.createDataFrame([], "word string")).count() == 0
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_a_large_lexicon_gives_the_same_tokens(spark, monkeypatch, name):
+    comments, lexicon = tables.comments(spark, folder(name)), tables.lexicon(spark, folder(name))
+    want = sorted(map(tuple, tokenize(comments, lexicon, keep=["episode"]).collect()))
+    monkeypatch.setattr(text_ops, "SENT_WORDS", 0)
+    monkeypatch.setattr(text_ops, "lexicon_segmenter", None)
+    assert sorted(map(tuple, tokenize(comments, lexicon, keep=["episode"]).collect())) == want
+
+
+def test_an_empty_lexicon_cuts_characters(spark):
+    rows = spark.createDataFrame([(1, "星 ab"), (2, None), (3, "")], "id int, content string")
+    assert [(r.id, r._t) for r in text_ops.cut_by_join(rows, spark.createDataFrame([], "word string")).collect()] == [(1, ["星", "ab"])]

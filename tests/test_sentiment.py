@@ -159,3 +159,10 @@ def test_report_store_skips_unreadable_files(spark, d, model, tmp_path):
     (store / "part-99999-broken.parquet").write_bytes(b"PAR1 not really parquet")
     result, n2 = RS.cached_sentiment_report(spark, comments, model, str(store))
     assert n2 == 0 and result.count() == n1
+
+
+def test_report_job_scores_nothing_the_second_time(spark, d, monkeypatch):
+    first = sorted(map(tuple, J.cached_sentiment_report(spark, d).collect()))
+    J._MODELS.clear()  # as in a new session: the model is fitted again
+    monkeypatch.setattr(RS, "sentiment_report", None)
+    assert sorted(map(tuple, J.cached_sentiment_report(spark, d).collect())) == first
