@@ -15,6 +15,7 @@ as the largest row allows.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -47,6 +48,13 @@ def _key(value: str, low: float, high: float) -> Column:
     return F.shiftleft((place * ((1 << 30) - 1)).cast("long"), 32) + F.shiftrightunsigned(F.col("_tie"), 32)
 
 
+def _small_table(beside: DataFrame, schema: str, rows: list[tuple]) -> DataFrame:
+    """A table of a few numbers per part, written into the plan itself."""
+    names = [field.split()[0] for field in schema.split(", ")]
+    text = json.dumps([dict(zip(names, row)) for row in rows])
+    return beside.sparkSession.range(1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))
+
+
 def _split(rows: DataFrame, key: Column, parts: dict[int, _Part]) -> None:
     """Finds the cut of every part in ``parts``, all parts together in each look at the rows.
 
@@ -54,9 +62,9 @@ def _split(rows: DataFrame, key: Column, parts: dict[int, _Part]) -> None:
     """
     open_parts = dict(parts)
     while open_parts:
-        asked = rows.sparkSession.createDataFrame(
-            [(p, x.axis, x.low, x.high, (x.high - x.low) // SLICES + 1, x.below, x.goal) for p, x in open_parts.items()],
-            "_part int, _axis int, _low bigint, _high bigint, _step bigint, _below bigint, _goal double")
+        asked = _small_table(
+            rows, "_part int, _axis int, _low bigint, _high bigint, _step bigint, _below bigint, _goal double",
+            [(p, x.axis, x.low, x.high, (x.high - x.low) // SLICES + 1, x.below, x.goal) for p, x in open_parts.items()])
         up_to = F.col("_below") + F.sum("bytes").over(Window.partitionBy("_part").orderBy("slice"))
         found = (rows.join(F.broadcast(asked), "_part").withColumn("_at", key).where("_at between _low and _high")
                  .groupBy("_part", "_below", "_goal", F.expr("(_at - _low) div _step").alias("slice"))
@@ -104,8 +112,8 @@ def kd_shards(rows: DataFrame, size: str, metadata: Sequence[str], target_bytes:
             break
         _split(now, key, larger)
         # A part keeps its first shards; the rows above the cut become the part that starts after them.
-        cuts = now.sparkSession.createDataFrame([(p, x.axis, x.cut, p + x.shards // 2) for p, x in larger.items()],
-                                                "_part int, _axis int, _cut bigint, _upper int")
+        cuts = _small_table(now, "_part int, _axis int, _cut bigint, _upper int",
+                            [(p, x.axis, x.cut, p + x.shards // 2) for p, x in larger.items()])
         now = (now.join(F.broadcast(cuts), "_part", "left")
                .withColumn("_part", F.when(key > F.col("_cut"), F.col("_upper")).otherwise(F.col("_part")))
                .drop("_axis", "_cut", "_upper"))
