@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from danmuflow.operators.pages import video_episode_map
+from danmuflow.operators.store import read_partitioned, write_partitioned
 from danmuflow.session import run_dir
 from danmuflow.sources import tables
 from danmuflow.streaming import counts, ingest
@@ -33,11 +34,13 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_append_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continuous ingest of segment payloads into the store."""
+    """Continuous ingest of segment payloads; what it added is appended to the partitioned store at the end."""
     out = run_dir(spark, "segment_stream")
-    return ingest.stream_append_segments(
+    added = ingest.stream_append_segments(
         spark, _table_path(data_dir, "barrage_segments"), video_episode_map(tables.pages(spark, data_dir)),
         tables.comments(spark, data_dir), f"{out}/checkpoint", f"{out}/staged", f"{out}/inserted")
+    write_partitioned(added, f"{out}/store")
+    return read_partitioned(spark, f"{out}/store")
 
 
 STREAM_EPISODE_COUNTS_SQL = """
