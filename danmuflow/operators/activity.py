@@ -182,3 +182,23 @@ def episode_retention(comments: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     minutes = playback_minutes(comments.where(F.col("time_offset") >= 0), by=by)
     opening = F.max(F.when(F.col("minute") == 0, F.col("n_comments"))).over(Window.partitionBy(*by, "episode"))
     return minutes.withColumn("retention", F.col("n_comments") / opening)
+
+
+def playback_profile(comments: DataFrame, lengths: DataFrame, parts: int = 30) -> DataFrame:
+    """``(title_key, episode, part, n_comments, share)``: comments in equal parts of an episode's running time.
+
+    ``lengths`` holds ``(title_key, episode, length)`` in ms; episodes without a length are left out, and so
+    are comments outside their video.
+    """
+    inside = F.col("time_offset").between(0, F.col("length"))
+    part = F.when(inside, F.least(F.expr(f"time_offset * {parts} div length"), F.lit(parts - 1)))
+    counts = (comments.join(lengths, ["title_key", "episode"])
+              .groupBy("title_key", "episode", part.alias("part")).agg(F.count(F.lit(1)).alias("n")))
+    known = F.struct("part", "n")
+    grid = counts.groupBy("title_key", "episode").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("part").isNotNull(), known))).alias("by_part"),
+        F.coalesce(F.sum(F.when(F.col("part").isNotNull(), F.col("n"))), F.lit(0)).alias("total"))
+    n = F.coalesce(F.try_element_at("by_part", F.col("part").cast("bigint")), F.lit(0))
+    return (grid.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+            .select("title_key", "episode", "part", n.alias("n_comments"),
+                    F.when(F.col("total") > 0, n / F.col("total")).otherwise(0.0).alias("share")))

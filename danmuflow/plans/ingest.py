@@ -7,14 +7,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from danmuflow.operators import activity
+from danmuflow.operators import audit as A
 from danmuflow.operators import catalog as C
 from danmuflow.operators import ingest as I
 from danmuflow.operators import pages as P
 from danmuflow.operators import segments as S
 from danmuflow.operators import store as ST
 from danmuflow.operators.crawl_reports import CrawlReports
-from danmuflow.session import run_dir, work_dir
+from danmuflow.schemas import CATALOG, COMMENTS
+from danmuflow.session import run_dir, work_dir, written
 from danmuflow.sources import tables
+from danmuflow.sources.jdbc import read_comment_tables
 
 # Address prefix of the site's cover images.
 COVER_PREFIX = "https://img.vcdn.example/vcover/"
@@ -361,6 +365,115 @@ def refresh_after_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.episodes(crawl)
 
 
+# The video to episode map and the episodes' running times in SQL.
+LENGTHS_CTE = PAGE_FIELDS_SQL + EPISODES_CTE + r""",
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY fetched_at DESC, page_id DESC, episode ASC) AS rn
+  FROM x),
+video_map AS (
+  SELECT video_id, regexp_replace(replace(title, ' ', '_'), '[^\p{L}\p{N}_]', '', 'g') AS title_key, episode
+  FROM ranked WHERE rn = 1),
+lengths AS (
+  SELECT title_key, episode, max(duration_ms) AS length FROM video_map JOIN videos USING (video_id)
+  WHERE duration_ms > 0 GROUP BY 1, 2)"""
+
+
+def _lengths(spark: SparkSession, data_dir: str, fields: DataFrame) -> DataFrame:
+    return written(A.episode_lengths(P.video_episode_map(fields), tables.videos(spark, data_dir)), "lengths")
+
+
+def playback_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments in thirty equal parts of every episode's running time."""
+    return activity.playback_profile(tables.comments(spark, data_dir), _lengths(spark, data_dir, tables.pages(spark, data_dir)))
+
+
+PLAYBACK_PROFILE_SQL = LENGTHS_CTE + """,
+d AS (
+  SELECT title_key, episode, time_offset, length FROM danmu JOIN lengths USING (title_key, episode)),
+n AS (
+  SELECT title_key, episode, least(30 * time_offset // length, 29) AS part, count(*) AS n_comments
+  FROM d WHERE time_offset BETWEEN 0 AND length GROUP BY 1, 2, 3),
+g AS (SELECT title_key, episode, CAST(unnest(range(30)) AS INTEGER) AS part FROM (SELECT DISTINCT title_key, episode FROM d))
+SELECT title_key, episode, part, coalesce(n_comments, 0) AS n_comments,
+       coalesce(n_comments / sum(n_comments) OVER (PARTITION BY title_key, episode), 0.0) AS share
+FROM g LEFT JOIN n USING (title_key, episode, part)
+"""
+
+
+def crawl_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next crawl's work list, written as a table: videos not fetched to their end, and where to go on."""
+    video_map = written(P.video_episode_map(tables.pages(spark, data_dir)), "video-map")
+    return written(A.crawl_backlog(video_map, tables.segments(spark, data_dir)), "crawl-backlog")
+
+
+CRAWL_BACKLOG_SQL = LENGTHS_CTE + """,
+f AS (
+  SELECT video_id, segment_no, coalesce(bool_or(readable), false) AS readable, coalesce(bool_or(readable AND n > 0), false) AS filled
+  FROM (SELECT video_id, segment_no, CASE WHEN json_valid(payload) THEN json_type(payload, '$.barrage_list') = 'ARRAY' END AS readable,
+               CASE WHEN json_valid(payload) THEN json_array_length(payload, '$.barrage_list') END AS n
+        FROM barrage_segments)
+  GROUP BY 1, 2),
+c AS (
+  SELECT video_id, segment_no + 1 AS segment_no FROM f WHERE filled AND segment_no >= 0
+  UNION SELECT video_id, 0 FROM video_map),
+g AS (
+  SELECT video_id, min(segment_no) AS next_segment
+  FROM c ANTI JOIN (SELECT video_id, segment_no FROM f WHERE filled) USING (video_id, segment_no) GROUP BY video_id),
+nx AS (SELECT * FROM video_map JOIN g USING (video_id)),
+q AS (
+  SELECT nx.*, CASE
+    WHEN NOT EXISTS (SELECT 1 FROM f WHERE f.video_id = nx.video_id) THEN 'new'
+    WHEN f.video_id IS NULL THEN 'not_fetched'
+    WHEN NOT f.readable THEN 'unreadable'
+    WHEN EXISTS (SELECT 1 FROM f l WHERE l.video_id = nx.video_id AND l.segment_no > next_segment AND l.filled) THEN 'gap' END AS reason
+  FROM nx LEFT JOIN f ON f.video_id = nx.video_id AND f.segment_no = next_segment)
+SELECT video_id, title_key, episode, CAST(next_segment AS INTEGER) AS next_segment, reason FROM q WHERE reason IS NOT NULL
+"""
+
+
+def audit_comment_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets comments that cannot be right aside, with their reasons; the others are written as a clean store."""
+    fields = written(P.page_fields(tables.pages(spark, data_dir)).drop("html"), "pages")
+    audited = written(A.audit_comments(tables.comments(spark, data_dir), tables.catalog(spark, data_dir),
+                                       A.listed_episodes(fields), _lengths(spark, data_dir, fields)), "audited")
+    ST.write_partitioned(audited.where(F.size("reasons") == 0), run_dir(spark, "clean-store"))
+    return written(audited.where(F.size("reasons") > 0), "quarantine").select("id", "title_key", "episode", "reasons")
+
+
+AUDIT_COMMENT_STORE_SQL = LENGTHS_CTE + r""",
+le AS (SELECT DISTINCT regexp_replace(replace(title, ' ', '_'), '[^\p{L}\p{N}_]', '', 'g') AS title_key, episode FROM x),
+st AS (SELECT DISTINCT regexp_replace(replace(title, ' ', '_'), '[^\p{L}\p{N}_]', '', 'g') AS title_key FROM show_info),
+d AS (
+  SELECT *, row_number() OVER (PARTITION BY title_key, episode, time_offset, create_time, substr(content, 1, 255)
+                               ORDER BY id) AS nth
+  FROM danmu),
+r AS (
+  SELECT id, d.title_key, d.episode, list_filter([
+    CASE WHEN d.title_key NOT IN (SELECT title_key FROM st) AND d.title_key NOT IN (SELECT title_key FROM le) THEN 'no_title' END,
+    CASE WHEN d.title_key IN (SELECT title_key FROM le) AND le.episode IS NULL THEN 'no_episode' END,
+    CASE WHEN time_offset < 0 OR time_offset >= length + 1000 THEN 'outside_video' END,
+    CASE WHEN create_time <= 0 THEN 'no_time' END,
+    CASE WHEN nth > 1 THEN 'repeat' END], lambda reason: reason IS NOT NULL) AS reasons
+  FROM d LEFT JOIN le ON d.title_key = le.title_key AND d.episode = le.episode
+  LEFT JOIN lengths l ON d.title_key = l.title_key AND d.episode = l.episode)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
+
+def import_relational_store(spark: SparkSession, url: str, catalog_table: str, home: str) -> DataFrame:
+    """Moves a relational database, its catalog table and one comment table per title, into the store at ``home``.
+
+    Returns ``(id, title, title_key, n_comments)``: the catalog's titles with the rows of the comment table
+    of their key, and comment tables that no title leads to. Running it again adds nothing.
+    """
+    catalog = written(tables.with_schema(spark.read.jdbc(url, catalog_table), CATALOG), "catalog-table")
+    store = I.CrawlStore(spark, home, spark.createDataFrame([], COMMENTS), spark.createDataFrame([], CATALOG))
+    store.take_over(read_comment_tables(spark, url), catalog)
+    counts = store.comments().groupBy("title_key").agg(F.count(F.lit(1)).alias("n"))
+    return (ST.title_keyed(store.catalog().select("id", "title")).join(counts, "title_key", "full_outer")
+            .select("id", "title", "title_key", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_comments")))
+
+
 CRAWL_EPISODE_REPORT_SQL = PAGE_FIELDS_SQL + EPISODES_CTE + r""",
 vr AS (
   SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY fetched_at DESC, page_id DESC, episode ASC) AS rn

@@ -53,6 +53,11 @@ WORD_SCORES = T.StructType([
     T.StructField("score", T.IntegerType()),  # above 0 for good, below 0 for bad; null while not rated
 ])
 
+VIDEOS = T.StructType([
+    T.StructField("video_id", T.StringType()),
+    T.StructField("duration_ms", T.LongType()),
+])
+
 TABLES = {
     "danmu": COMMENTS,
     "show_info": CATALOG,
@@ -61,4 +66,5 @@ TABLES = {
     "rated_texts": LABELED,
     "lexicon": LEXICON,
     "sentiment_words": WORD_SCORES,
+    "videos": VIDEOS,
 }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from danmuflow.schemas import TABLES
 
@@ -19,6 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"table {name} lacks columns {missing}")
+    return with_schema(df, schema)
+
+
+def with_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` in its order and types."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -51,5 +57,9 @@ def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lexicon")
 
 
+def videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "videos")
+
+
 def word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sentiment_words")

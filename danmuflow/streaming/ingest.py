@@ -2,10 +2,11 @@
 
 Segments arrive in any order and any number of micro-batches, yet the first-gap
 rule and the choice of fetch depend on every segment of a video. Each
-micro-batch therefore (1) stages its raw rows in a table partitioned by batch
-id, and (2) recomputes the inserted comments of every (title, episode) it
-touched from all rows staged so far and writes them, with the list of touched
-groups, under its batch id. A group's comments are those of the last batch that
+micro-batch therefore (1) parses its payloads and stages them in a table
+partitioned by batch id and by a hash of the video id, and (2) recomputes the
+inserted comments of every (title, episode) it touched and writes them, with the
+list of touched groups, under its batch id. Only the partitions that hold videos
+of these groups are read again, and no payload is parsed twice. A group's comments are those of the last batch that
 touched it, also when that batch left it none. When every row has arrived, the
 output equals the batch ingest over the whole table.
 
@@ -18,7 +19,7 @@ neither loses nor doubles rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,19 +28,38 @@ from danmuflow.operators import store as ST
 from danmuflow.schemas import COMMENTS, SEGMENTS
 
 IDS_PER_BATCH = 1 << 32
-STAGED = T.StructType([*SEGMENTS.fields, T.StructField("batch", T.LongType())])
+VIDEO_PARTS = 64
+
+
+def video_part() -> Column:
+    """The part of the staged segments that holds a video."""
+    return F.pmod(F.hash("video_id"), F.lit(VIDEO_PARTS))
+
+
+def stage(batch: DataFrame, path: str) -> None:
+    """Writes a batch's parsed segments by video; a part with a large share of them is split over several files."""
+    (S.with_items(batch).withColumn("part", video_part()).hint("rebalance", "part")
+     .write.mode("overwrite").partitionBy("part").parquet(path))
+
+
+def staged_segments(spark: SparkSession, staged_dir: str, videos: DataFrame, last_batch: int) -> DataFrame:
+    """All parsed segments of ``videos`` staged up to ``last_batch``; the parts of other videos are not read."""
+    parts = [r[0] for r in videos.select(video_part()).distinct().collect()]
+    parsed = S.with_items(spark.createDataFrame([], SEGMENTS)).schema
+    schema = T.StructType([*parsed.fields, T.StructField("batch", T.LongType()), T.StructField("part", T.IntegerType())])
+    return (spark.read.schema(schema).parquet(staged_dir)
+            .where((F.col("batch") <= last_batch) & F.col("part").isin(parts)).select(*parsed.names)
+            .join(videos, "video_id", "left_semi"))
 
 
 def _process(spark: SparkSession, video_map: DataFrame, store: DataFrame, base_id: int,
              staged_dir: str, out_dir: str):
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staged_dir}/batch={batch_id}")
+        stage(batch, f"{staged_dir}/batch={batch_id}")
         touched = (spark.read.parquet(f"{staged_dir}/batch={batch_id}").select("video_id").distinct()
                    .join(video_map, "video_id").select("title_key", "episode").distinct())
         videos = video_map.join(touched, ["title_key", "episode"], "left_semi").select("video_id")
-        staged = (spark.read.schema(STAGED).parquet(staged_dir)
-                  .where(F.col("batch") <= batch_id).drop("batch")
-                  .join(videos, "video_id", "left_semi"))
+        staged = staged_segments(spark, staged_dir, videos, batch_id)
         items = ST.keyed_batch(S.batch_items(staged), video_map)
         stored = store.join(touched, ["title_key", "episode"], "left_semi")
         new = ST.append_comments(items, stored, base_id + batch_id * IDS_PER_BATCH)

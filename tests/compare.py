@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["danmu", "show_info", "show_pages", "barrage_segments", "rated_texts", "lexicon"]
+TABLES = ["danmu", "show_info", "show_pages", "barrage_segments", "rated_texts", "lexicon", "videos"]
 
 
 def data_root() -> str:

@@ -5,8 +5,10 @@ import uuid
 
 import pytest
 
+from danmuflow.operators.ingest import CrawlStore
+from danmuflow.schemas import CATALOG, COMMENTS
 from danmuflow.sources.csvfiles import read_labeled_csv
-from danmuflow.sources.jdbc import read_comment_tables
+from danmuflow.sources.jdbc import read_comment_tables, table_groups
 
 
 def test_csv_quotes_newlines_and_order(spark, tmp_path):
@@ -39,3 +41,33 @@ def test_jdbc_per_title_tables(spark):
         .write.option("createTableColumnTypes", "content VARCHAR(1000)").jdbc(url, "B")
     got = sorted(tuple(r) for r in read_comment_tables(spark, url, rows_per_partition=1).collect())
     assert got == [(1, "星河_1", 1, 0, 5, "好🎂"), (2, "星河_1", 2, 60000, 6, ""), (3, "b", 1, 1, 7, "x" * 300)]
+
+
+def test_small_tables_are_read_together():
+    assert table_groups([5, 0, 3, 900, 2], rows_per_task=10) == [[4, 2, 0], [3]]
+    groups = table_groups([1] * 250, rows_per_task=1000)
+    assert sorted(map(len, groups)) == [50, 100, 100] and sorted(sum(groups, [])) == list(range(250))
+
+
+def test_many_tables_make_a_plan_of_one_scan(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    names = [(f"k{i}", f"T{i}") for i in range(6)]
+    spark.createDataFrame(names, "title_key string, table_name string").coalesce(1).write.jdbc(url, "comment_tables")
+    for i, (_, table) in enumerate(names):  # made-up comments for the test; the first table is empty
+        (spark.range(i).selectExpr("id", "0L as time_offset", "1L as create_time", "string(id) as content", "1 as episode")
+         .coalesce(1).write.jdbc(url, table))
+    got = read_comment_tables(spark, url)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+    assert sorted((r.title_key, r.content) for r in got.collect()) == [(f"k{i}", str(n)) for i in range(6) for n in range(i)]
+
+
+def test_taking_over_a_store_twice_adds_only_what_is_new(spark, tmp_path):
+    # Made-up comments and titles for the test; two comments share an id.
+    comments = spark.createDataFrame([(1, "a", 1, 0, 5, "x"), (1, "a", 1, 0, 5, "y"), (7, "b", 1, 0, 5, "")], COMMENTS)
+    catalog = spark.createDataFrame([(3, "a", "t", "n", "p", "u", "i")], CATALOG)
+    store = CrawlStore(spark, str(tmp_path), comments.limit(0), catalog.limit(0))
+    assert store.take_over(comments, catalog) == store.take_over(comments, catalog)
+    assert sorted(store.comments().collect()) == sorted(comments.collect()) and store.catalog().collect() == catalog.collect()
+    more = comments.union(spark.createDataFrame([(9, "c", 1, 0, 5, "z")], COMMENTS))
+    assert [r.id for r in store.table(store.take_over(more, catalog), "inserted").collect()] == [9]
+    assert store.catalog().count() == 1

@@ -51,6 +51,9 @@ CASES = [
     (ingest.segment_rejects, ingest.SEGMENT_REJECTS_SQL),
     (ingest.write_comments, ingest.WRITE_COMMENTS_SQL),
     (ingest.crawl_episode_report, ingest.CRAWL_EPISODE_REPORT_SQL),
+    (ingest.playback_profile, ingest.PLAYBACK_PROFILE_SQL),
+    (ingest.crawl_backlog, ingest.CRAWL_BACKLOG_SQL),
+    (ingest.audit_comment_store, ingest.AUDIT_COMMENT_STORE_SQL),
     (sentiment.index_labels, sentiment.INDEX_LABELS_SQL),
     (sentiment.char_vocabulary, sentiment.CHAR_VOCABULARY_SQL),
     (sentiment.decode_sequences, sentiment.DECODE_SEQUENCES_SQL),

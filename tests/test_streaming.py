@@ -1,6 +1,7 @@
 """Streaming jobs end equal to their batch counterparts, also after a restart."""
 
 import os
+import re
 
 from danmuflow.operators import activity
 from danmuflow.operators.pages import video_episode_map
@@ -96,3 +97,15 @@ def test_later_fetch_replaces_what_an_earlier_one_inserted(spark, tmp_path):
     assert inserted() == [("", 8), (keys["v"], 8)]
     fetched("b", "2024-01-02", {"v": 7})
     assert inserted() == [("", 8)]
+
+
+def test_batches_read_only_the_parts_of_their_videos(spark, tmp_path):
+    # Made-up payloads for the test.
+    rows = [(f"v{i}", 0, None, '{"barrage_list":[]}') for i in range(200)]
+    stream_ingest.stage(spark.createDataFrame(rows, tables.TABLES["barrage_segments"]), f"{tmp_path}/batch=0")
+    one = spark.createDataFrame([("v7",)], "video_id string")
+    found = stream_ingest.staged_segments(spark, str(tmp_path), one, 0)
+    assert [r.video_id for r in found.collect()] == ["v7"]
+    part = one.select(stream_ingest.video_part()).first()[0]
+    scan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"PartitionFilters: \[[^]]*part#\d+ = {part}\b", scan)
