@@ -5,7 +5,8 @@ occur per word of the text (hashed to a fixed number of slots), so short and lon
 compare. A logistic regression learns from labelled texts. Naming a group of people is
 not toxic by itself, so every labelled text that names one is also read with the group
 swapped for another of its kind, and training penalises any difference between the two
-scores.
+scores. Corpora seldom name groups, so a share of the other labelled texts is read a second
+time with a group named in it, which must not change the score either.
 
 Defined results: a null or empty text gets the score of a text without evidence; rows
 without a label are not learned from; without labels of both kinds every score is the
@@ -15,6 +16,7 @@ share of toxic labels (0 without any); a very long text is scored whole.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +31,7 @@ from danmuflow.llm.textbytes import LOWER_CODES, RollingHash, Words, byte_chunks
 SLOTS = 1 << 18
 PREFIX_BYTES = (3, 4, 5, 6, 8)
 SCALE = 50.0
+NAMED_SHARE = 4  # one in so many texts without a group gets one
 
 # Words that name groups of people, by kind; a swap stays inside its kind.
 IDENTITY_TERMS = (
@@ -49,6 +52,19 @@ def swap_identities(text: str) -> str:
     return _TERMS.sub(lambda m: _NEXT.get(m[0].lower(), m[0]), text)
 
 
+def name_identity(text: str, share: int) -> str:
+    """For one text in ``share``, the text with a group of people named in it; otherwise the text itself.
+
+    A checksum of the text picks the texts, the group and its place.
+    """
+    pick, chosen = divmod(zlib.crc32(text.encode("utf-8", "replace")), share)
+    if chosen or not text:
+        return text
+    terms = list(_NEXT)
+    place = text.find(" ", pick % len(text)) % (len(text) + 1)  # the end, if no space follows
+    return f"{text[:place]} {terms[pick % len(terms)]}{text[place:]}"
+
+
 def _slots(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """``(first row, text of each feature, slot of each feature, words per text)`` by chunk."""
     for first, data, offsets in byte_chunks(texts):
@@ -99,10 +115,10 @@ def _vectors(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Features of labelled texts; for texts that name a group, also those of the swapped text."""
+    """Features of labelled texts and, where there is one, of the same text with another group named in it."""
     for batch in batches:
         texts = [t or "" for t in batch["text"].to_pylist()]
-        swapped = [swap_identities(t) for t in texts]
+        swapped = [name_identity(t, NAMED_SHARE) if (s := swap_identities(t)) == t else s for t in texts]
         changed = [i for i, t in enumerate(texts) if swapped[i] != t]
         plain = _vectors(pa.array(texts, pa.string()))
         other = dict(zip(changed, _vectors(pa.array([swapped[i] for i in changed], pa.string()))))
@@ -125,7 +141,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, epochs:
     """Fits on the texts of ``docs`` that ``labels`` marks in ``toxic`` as 1 or 0, by ``doc_id``.
 
     At most ``sample`` labels are used, picked by a hash of their id, which bounds the
-    driver's memory. ``counterfactual`` weighs the squared score change under an identity swap.
+    driver's memory. ``counterfactual`` weighs the squared score change when another group is named.
     """
     chosen = (labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
               .orderBy(F.xxhash64("doc_id"), "toxic").limit(sample))

@@ -127,6 +127,22 @@ def test_toxicity_holds_on_unseen_labels_and_ignores_group_names(spark, data_dir
     assert swap_identities("Muslims and men") != "Muslims and men"
 
 
+def test_naming_groups_in_labelled_texts_lowers_score_changes(spark):
+    # Made-up sentences: none names a group, but the toxic word begins like one.
+    rows = [(i, " ".join(words(i, 30) + ["muslimbo"] * (2 * (i % 3 == 0))), 0) for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)], "doc_id bigint, toxic int")
+    docs = spark.createDataFrame(rows, DOCS)
+    plain = [" ".join(words(900 + i, 20)) for i in range(50)]
+
+    def change(counterfactual: float) -> float:
+        model = fit_toxicity(docs, labels, counterfactual=counterfactual)
+        toxic, named, bare = (model.scores(pa.array([t + word for t in plain])) for word in (" muslimbo", " muslims", ""))
+        assert (toxic > named).all()
+        return float(np.abs(named - bare).mean())
+
+    assert change(1.0) < 0.5 * change(0.0)
+
+
 def test_repeats_match_brute_force(spark):
     rng = random.Random(3)
     passage = "".join(rng.choices("abé", k=60))
