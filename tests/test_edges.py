@@ -2,9 +2,11 @@
 by hand, in two time zones, and plan checks."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from danmuflow.operators import activity as A
 from danmuflow.operators import filters as FL
+from danmuflow.operators import store as ST
 from danmuflow.schemas import COMMENTS
 
 # Made-up comments: (id, title_key, episode, time_offset, create_time, content).
@@ -121,3 +123,16 @@ def test_report_filters(rows):
     assert sum(r.n_comments for r in days) == 4
     hist = A.playback_histogram(rows, episode=2).collect()
     assert len(hist) == 30 and sum(r.n_comments for r in hist) == 1
+
+
+def test_new_comments_shuffle_the_stored_keys_once(spark, monkeypatch):
+    columns = "id long, title_key string, episode int, time_offset long, create_time long, content string"
+    store = spark.createDataFrame([(1, "a", 1, 5, 9, "x"), (2, "a", 1, 5, 9, "x"), (3, "a", None, 5, 9, "x")], columns)
+    items = [(0, "v", i, *row) for i, row in enumerate([("a", 1, 5, 9, "x"), ("a", 1, 5, 9, "y"), ("a", 1, 5, 9, "y"), ("b", 1, 5, 9, "x")])]
+    batch = ST.with_store_key(spark.createDataFrame(
+        items, "segment_no int, video_id string, item_pos int, title_key string, episode int, time_offset long, create_time long, content string"))
+    monkeypatch.setattr(ST, "consecutive_ids", lambda df, name, start, within: df.withColumn(name, F.lit(start)))
+    new = ST.append_comments(batch, store, 4)
+    assert sorted((r.title_key, r.content) for r in new.collect()) == [("a", "y"), ("b", "x")]
+    plan = new._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1  # the batch's; the store is only joined
