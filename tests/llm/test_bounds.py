@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from danmuflow.llm import repeated_passages
 from danmuflow.llm.kd_shards import kd_shards
 from danmuflow.llm.near_duplicates import _sign
 from danmuflow.llm.secret_scan import find_secrets
@@ -43,3 +44,12 @@ def test_time_for_secrets_grows_with_the_length_of_a_text(spark):
         seconds.append(time.perf_counter() - start)
         assert tuple(spans) == (times, len(line) * (times - 1) + 9)
     assert seconds[1] < 40 * seconds[0] + 5
+
+
+def test_texts_are_cut_in_small_groups():
+    batch = pa.RecordBatch.from_pydict({
+        "doc": pa.array([{"_": 0}] * 1000), "text": ["abc" * 200] * 1000,
+        "found": pa.array([[{"start": 0, "n": 1}]] * 1000, pa.list_(pa.struct([("start", pa.int32()), ("n", pa.int32())])))})
+    parts = list(repeated_passages._cut(400)([batch]))
+    assert sum(p.num_rows for p in parts) == 1000 and max(p.num_rows for p in parts) <= 256
+    assert {len(x) for p in parts for x in p["kept"].to_pylist()} == {200}
