@@ -1,5 +1,6 @@
 """Memory and time stay within bounds on inputs that are hard for them."""
 
+import os
 import time
 import tracemalloc
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from danmuflow.llm import repeated_passages
+from danmuflow.llm import bpe, repeated_passages
 from danmuflow.llm.kd_shards import kd_shards
 from danmuflow.llm.near_duplicates import _sign
 from danmuflow.llm.secret_scan import find_secrets
@@ -53,3 +54,14 @@ def test_texts_are_cut_in_small_groups():
     parts = list(repeated_passages._cut(400)([batch]))
     assert sum(p.num_rows for p in parts) == 1000 and max(p.num_rows for p in parts) <= 256
     assert {len(x) for p in parts for x in p["kept"].to_pylist()} == {200}
+
+
+def test_an_encoder_is_small():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tracemalloc.start()
+    try:
+        encoder = bpe.Encoder(path)
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert encoder.encode("hello") and held < 40e6
