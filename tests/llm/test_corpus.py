@@ -17,7 +17,7 @@ from danmuflow.llm.chat_format import canonical_turns, format_turns, read_learne
 from danmuflow.llm.contamination import find_contamination
 from danmuflow.llm.kd_shards import kd_shards
 from danmuflow.llm.near_duplicates import WeightedSets, near_duplicate_classes, probability_jaccard, reaches
-from danmuflow.llm.nearest import nearest_neighbours
+from danmuflow.llm.nearest import Part, dealt, nearest_neighbours, part_count
 from danmuflow.llm.repeated_passages import remove_repeats
 from danmuflow.llm.secret_scan import ALLOWED, entropy_spans, find_secrets, redact
 from danmuflow.llm.toxicity import fit_toxicity, score_toxicity, swap_identities
@@ -49,6 +49,26 @@ def test_nearest_finds_the_exact_neighbours_of_odd_vectors(spark):
     assert nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_vectors_are_sent_once_however_many_rows_ask(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("rep"), F.array(F.lit(1.0)).alias("vec"), F.lit(True).alias("asked"))
+    sent = dealt(rows, part_count(20_000, 256)).groupBy("query").agg(F.count("*").alias("n"), F.countDistinct("rep", "part").alias("d"))
+    assert {(r["query"], r.n, r.d) for r in sent.collect()} == {(False, 20_000, 20_000), (True, 60_000, 60_000)}
+    assert part_count(4_000_000, 256) == part_count(200_000, 256) == 16
+
+
+def test_a_larger_share_of_the_vectors_is_passed_over_in_larger_parts():
+    x, share = np.random.default_rng(7).normal(size=(60_000, 64)), []
+    x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
+    for n in (3_000, 60_000):
+        part = Part(np.arange(n), x[:n])
+        at, ids, _ = part.search(x[:200], 20)
+        best = np.argsort(-(x[:200].astype(float) @ x[:n].astype(float).T), axis=1)[:, :20]
+        found = set(zip(at.tolist(), ids.tolist()))
+        assert np.mean([(q, i) in found for q in range(200) for i in best[q].tolist()]) > 0.95
+        share.append(part.compared / 200 / n)
+    assert share[1] < 0.9 * share[0] < 0.9
+
+
 def test_near_duplicates_match_all_pairs(spark):
     base = words(2, 200)
     near = [base[:i * 20] + ["neu"] + base[i * 20 + 1:] for i in range(8)]
