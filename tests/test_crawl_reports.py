@@ -38,7 +38,8 @@ def test_reports_after_two_crawls_equal_reports_made_anew(spark, tmp_path, monke
     assert again.episodes(first).agg(F.sum("n_new")).first()[0] == store.table(first, "inserted").count()
 
 
-def test_refresh_job_reports_the_whole_store(spark, data_dir):
+def test_refresh_job_reports_the_whole_store(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "work_dir", lambda _: str(tmp_path))  # a store without earlier crawls
     got = {(r.title_key, r.episode): (r.n_comments, r.n_new, r.avg_length) for r in ingest.refresh_after_crawl(spark, data_dir).collect()}
     before = {(r.title_key, r.episode): r.n_comments for r in episode_summary(tables.comments(spark, data_dir)).collect()}
     new = ingest.ingest_crawl(spark, data_dir)

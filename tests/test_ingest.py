@@ -164,7 +164,8 @@ def test_stopped_crawl_is_run_again(spark, tmp_path, monkeypatch, step):
     assert rows_of(store.catalog()) == rows_of(whole.catalog())
 
 
-def test_ingest_job_run_again_returns_the_same_rows(spark):
+def test_ingest_job_run_again_returns_the_same_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(J, "work_dir", lambda _: str(tmp_path))  # a store without earlier crawls
     d = folder("odd")
     first = rows_of(J.ingest_crawl(spark, d))
     assert first and rows_of(J.ingest_crawl(spark, d)) == first
