@@ -1,6 +1,8 @@
 """Memory and time stay within bounds on inputs that are hard for them."""
 
 import os
+import random
+import re
 import time
 import tracemalloc
 
@@ -65,3 +67,23 @@ def test_an_encoder_is_small():
     finally:
         tracemalloc.stop()
     assert encoder.encode("hello") and held < 40e6
+
+
+def test_runs_of_suffixes_are_sent_once_a_pass(spark, monkeypatch):
+    plans, store = [], repeated_passages.stored
+
+    def stored(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(repeated_passages, "stored", stored)
+    # Made-up texts: a passage that both hold, between other letters.
+    passage = "".join(random.Random(5).choices("abcdefgh ", k=60))
+    texts = spark.createDataFrame([("x" + passage + "yz",), ("uvw" + passage,)], "text string")
+    assert [bytes(r.kept) for r in repeated_passages.remove_repeats(texts, 20).orderBy("kept").collect()] == [b"uvw", b"xyz"]
+    assert len(re.findall(r"Join Inner, \(+key#", "".join(plans))) == 2  # one for each pass that splits runs
+
+
+def test_single_suffixes_are_taken_out_of_their_run():
+    found = [{"start": 10, "n": 5}, {"start": 30, "n": 1}, *[{"start": at, "n": 0} for at in (14, 11, 30)]]
+    assert list(repeated_passages._repeated(found, 4)) == [(10, 14), (12, 17)]
